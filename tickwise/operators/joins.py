@@ -1,0 +1,22 @@
+"""Join helpers: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for broadcasting a side: a few MB of narrow rows.
+BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is checked first (one cheap aggregation over a small table); a side
+    above the bound is left to the planner (shuffle join, with AQE skew splitting).
+    A streaming side is never counted or broadcast.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
