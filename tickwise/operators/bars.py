@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import schemas
 
@@ -61,3 +62,79 @@ def load_bars(
     in_range = responses.where(F.col("day").between(F.date_sub(end, days - 1), end))
     bars = bar_rows(latest_responses(in_range))
     return bars.where(F.col("average").isNotNull()).select("symbol", "day", "pos", "minute", "average")
+
+
+BAR_TABLE = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("minute", T.StringType()),
+        T.StructField("average", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+BAR_TABLE_COLUMNS = [
+    "symbol", "day", "minute", "average", "high", "low", "volume", "request_id", "fetched_at",
+]
+
+
+def _read(spark, path: str) -> DataFrame:
+    return spark.read.schema(BAR_TABLE).parquet(path).select(*BAR_TABLE_COLUMNS)
+
+
+def read_bar_table(spark, path: str) -> DataFrame:
+    """The minute-bar table: symbol, day, minute, average, high, low, volume, request_id."""
+    return _read(spark, path).select(
+        "symbol", "day", "minute", "average", "high", "low", "volume", "request_id"
+    )
+
+
+def refresh_bar_table(spark, responses: DataFrame, path: str) -> None:
+    """Upsert the newest successful response of each (symbol, day) into the bar table
+    at ``path`` (Parquet, partitioned by day).
+
+    A day partition is rewritten only when a response for it is newer (fetched_at,
+    then request_id) than the one its rows came from; rewritten days are staged in
+    the shared folder first, so the table is never read and overwritten in one
+    plan. Rerunning with the same input changes nothing.
+    """
+    import uuid
+
+    from pyspark.errors import AnalysisException
+
+    incoming = bar_rows(latest_responses(responses)).select(*BAR_TABLE_COLUMNS)
+    try:
+        current = _read(spark, path)
+    except AnalysisException:
+        current = None
+    if current is None:
+        incoming.write.mode("overwrite").partitionBy("day").parquet(path)
+        return
+    newest_new = incoming.groupBy("symbol", "day").agg(
+        F.max(F.struct("fetched_at", "request_id")).alias("_new")
+    )
+    newest_old = current.groupBy("symbol", "day").agg(
+        F.max(F.struct("fetched_at", "request_id")).alias("_old")
+    )
+    changed = newest_new.join(newest_old, ["symbol", "day"], "left").where(
+        F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
+    ).select("symbol", "day")
+    days = changed.select("day").distinct()
+    merged = (
+        current.join(days, "day", "left_semi")
+        .join(changed, ["symbol", "day"], "left_anti")
+        .unionByName(incoming.join(changed, ["symbol", "day"], "left_semi"))
+    )
+    stage = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy("day").parquet(stage)
+    staged = _read(spark, stage)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )

@@ -72,14 +72,15 @@ def tick_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def route_messages(merged: DataFrame) -> DataFrame:
+def route_messages(merged: DataFrame, distinct: bool = True) -> DataFrame:
     """Decode a merged topic stream, each topic with its own schema.
 
     stock-analyzer rows decode as ticks (price set, emitted_at = tick time);
     average-stock-price rows give average and variance; window-stock-price rows add
     trend and prediction. Rows of other topics, unparsable values and messages
-    without a symbol give nothing. Each (topic, partition, offset) counts once.
-    Columns: topic, partition, offset, symbol, emitted_at, price, average,
+    without a symbol give nothing. With ``distinct`` each (topic, partition,
+    offset) counts once (stream consumers that keep bounded state deduplicate in
+    that state instead). Columns: topic, partition, offset, symbol, emitted_at, price, average,
     variance, trend, prediction.
     """
     ticks = decode_ticks(
@@ -113,4 +114,5 @@ def route_messages(merged: DataFrame) -> DataFrame:
         F.when(is_window, F.col("_parsed.trend")).alias("trend"),
         F.when(is_window & prediction.isin("0", "1"), prediction.cast("int")).alias("prediction"),
     )
-    return ticks.unionByName(stats).dropDuplicates(MESSAGE_KEY)
+    routed = ticks.unionByName(stats)
+    return routed.dropDuplicates(MESSAGE_KEY) if distinct else routed

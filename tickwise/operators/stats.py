@@ -258,3 +258,48 @@ def arrival_batch_stats(
         F.timestamp_micros(F.col("_b") + F.lit(size_us)).alias("batch_end"),
         "n", "average", "variance",
     )
+
+
+def streaming_window_stats(
+    ticks: DataFrame,
+    size: int | str,
+    slide: int | str | None = None,
+    delay: str = "4 hours",
+    with_trend: bool = True,
+) -> DataFrame:
+    """Window statistics of a tick stream, kept in the state store per (symbol, window).
+
+    The watermark (``delay`` behind the newest tick time) bounds the state and
+    decides which late ticks are dropped. Streams cannot number rows, so the trend
+    comes from the window's prices kept in tick order (sorted collected list; its
+    size is bounded by the ticks of one symbol in one window). Copies of a message
+    are dropped within the watermark. Columns as ``window_stats`` (with trend).
+    """
+    size_s = f"{micros(size)} microseconds"
+    slide_s = f"{micros(slide)} microseconds" if slide is not None else size_s
+    t = ticks.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.avg("price").alias("average"),
+        F.var_pop("price").alias("variance"),
+    ]
+    if with_trend:
+        aggs.append(F.sort_array(F.collect_list(F.struct("ts", "partition", "offset", "price"))).alias("_pts"))
+    g = t.groupBy(F.window("ts", size_s, slide_s).alias("w"), "symbol").agg(*aggs)
+    cols = [
+        "symbol",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "n", "average", "variance",
+    ]
+    if with_trend:
+        n = F.col("n")
+        centred = F.transform(
+            "_pts",
+            lambda e, i: (i.cast("double") - (n - F.lit(1)) / F.lit(2.0)) * (e["price"] - F.col("average")),
+        )
+        c = F.aggregate(centred, F.lit(0.0), lambda a, b: a + b)
+        prices = F.transform("_pts", lambda e: e["price"])
+        lo, hi = F.array_min(prices), F.array_max(prices)
+        cols.append(M.trend(n, F.col("variance") * n, c, lo, hi).alias("trend"))
+    return g.select(*cols)

@@ -1,0 +1,65 @@
+"""Bounded per-series state: the newest n points of each (symbol, metric).
+
+The state of a series is its newest n points (JSON text in the state store), so
+it never grows past n whatever the stream's length. A point already held (same
+message key) or older than the n-th newest is ignored, which also drops copies.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = (
+    "symbol string, metric string, ts timestamp, topic string, partition int, "
+    "offset bigint, value double, rank int"
+)
+STATE_SCHEMA = "points string"
+
+
+def _tail_function(n: int):
+    def update(key, batches, state):
+        import pandas as pd
+
+        symbol, metric = key
+        held = json.loads(state.get[0]) if state.exists else []
+        seen = {(p[1], p[2], p[3]) for p in held}
+        for pdf in batches:
+            us = pdf["ts"].astype("int64") // 1000
+            for t, topic, part, off, val in zip(
+                us, pdf["topic"], pdf["partition"], pdf["offset"], pdf["value"]
+            ):
+                k = (topic, int(part), int(off))
+                if k not in seen:
+                    seen.add(k)
+                    held.append([int(t), topic, int(part), int(off), float(val)])
+        held.sort(key=lambda p: (p[0], p[1], p[2], p[3]), reverse=True)
+        held = held[:n]
+        state.update((json.dumps(held),))
+        yield pd.DataFrame(
+            {
+                "symbol": [symbol] * len(held),
+                "metric": [metric] * len(held),
+                "ts": pd.to_datetime([p[0] for p in held], unit="us", utc=True),
+                "topic": [p[1] for p in held],
+                "partition": pd.array([p[2] for p in held], dtype="int32"),
+                "offset": pd.array([p[3] for p in held], dtype="int64"),
+                "value": [p[4] for p in held],
+                "rank": pd.array(list(range(1, len(held) + 1)), dtype="int32"),
+            }
+        )
+
+    return update
+
+
+def stream_tail(points: DataFrame, n: int = 100) -> DataFrame:
+    """Current newest ``n`` points of every (symbol, metric) touched by a batch."""
+    return points.groupBy("symbol", "metric").applyInPandasWithState(
+        _tail_function(n), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
