@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.functions import encode
 from tickwise.operators import decode, features, stats, svm
-from tickwise.session import run_dir, use_utc
+from tickwise.session import run_dir, prepare_session
 from tickwise.sources import messages, sinks, tables
 
 # Copies of a landed message share these columns.
@@ -20,7 +20,7 @@ TICK_COLUMNS = ["partition", "offset", "symbol", "ts", "price"]
 
 def tick_messages(spark: SparkSession, base_dir: str, topic: str = schemas.TICK_TOPIC) -> DataFrame:
     """Landed messages of the tick topic, copies kept, nothing parsed."""
-    use_utc(spark)
+    prepare_session(spark)
     return messages.select_topic(tables.read_table(spark, base_dir, "tick_messages"), topic)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import features, svm
-from tickwise.session import run_dir, use_utc
+from tickwise.session import run_dir, prepare_session
 from tickwise.sources import tables
 
 DEFAULT_END_DAY = "2026-03-08"
@@ -17,7 +17,7 @@ DEFAULT_MODEL = "trend-svm-01"
 
 
 def responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.read_table(spark, base_dir, "bar_responses")
 
 

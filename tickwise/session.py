@@ -16,10 +16,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: day and clock labels are defined in UTC."""
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on: the session time zone is UTC (days and clock
+    labels are defined in UTC) and a checkpoint folder is known."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    shared_dir(spark)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,10 +32,11 @@ def shared_dir(spark: SparkSession) -> str:
     A cluster session without the setting is an error: a machine-local folder would
     not be visible to the executors.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
