@@ -50,10 +50,15 @@ def decode_ticks(messages: DataFrame, distinct: bool = True) -> DataFrame:
     shuffle ticks anyway (window statistics) take ``distinct=False`` input and drop
     copies inside their own shuffle instead.
     """
-    ticks = classify_ticks(messages).where(F.col("reason").isNull())
+    ticks = classify_ticks(messages).where(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "symbol", "ts", "price"
+    )
     if distinct:
-        ticks = ticks.dropDuplicates(MESSAGE_KEY)
-    return ticks.select("topic", "partition", "offset", "symbol", "ts", "price")
+        # Copies decode to identical rows, so grouping on every (narrow) column is
+        # the same as grouping on the message key, and plans as a hash aggregate
+        # with map-side partial deduplication.
+        ticks = ticks.dropDuplicates()
+    return ticks
 
 
 def tick_rejects(messages: DataFrame) -> DataFrame:
