@@ -47,7 +47,8 @@ def training_set(
 
 
 def training_set_first_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original trainer's examples (features from each symbol's first 30 bars)."""
+    """First-frame examples: every row of a symbol carries the features of its first
+    30 bars (the fixed-frame training variant), with each bar's forward label."""
     return features.training_set_first_frame(bar_history(spark, base_dir))
 
 
