@@ -163,5 +163,6 @@ def trend_model_training(
     """The trainer: examples from stored chart responses, grid search, refit, save
     under ``model_name``, then in-sample predictions of the saved model."""
     _, examples, path = _search(spark, base_dir, end_day, model_name)
-    model = svm.read_model(spark, path, model_name)
+    # The stream job loads the model from this folder; read it back the same way.
+    model = svm.read_model(spark.newSession(), path, model_name)
     return _scored(examples, model).select("symbol", "day", "pos", "label", "prediction")
