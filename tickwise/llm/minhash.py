@@ -6,8 +6,8 @@ is done as soon as no later rank can lower its signature. Texts that agree in a
 the signature are compared on their full sets; links form groups.
 
 Copies and groups of any size are safe: texts with equal sets are one node, a bucket's
-texts are first compared with one centre only, and later only pairs that no link joins
-yet are compared.
+texts are first compared with a few centres only, and later only pairs that no link
+joins yet and whose signatures are close.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import arrays, tables
@@ -27,6 +27,12 @@ SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 shares no band with a probability of 3 in a million.
 BANDS, BAND_ROWS = 24, 4
+#: Texts of a bucket that all others there are compared with first.
+CENTRES = 8
+#: Places of a signature, of which a text has several. The bands are cut from the first; two
+#: bits of every place serve to weed out pairs of a band that are not similar.
+PLACES, SIGNATURES, PLACE_BITS = 256, 3, 2
+ALL_PLACES = SIGNATURES * PLACES
 
 
 def shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,41 +95,49 @@ def super_minhash(elements: np.ndarray, counts: np.ndarray, size: int) -> np.nda
         other = j + ((bits & np.uint64(0xFFFF)) * np.uint64(size - j) >> np.uint64(16)).astype(np.int64)
         place = order[left, other].astype(np.int64)
         order[left, other] = order[left, j]
-        np.minimum.at(signature.reshape(-1), owner[left] * size + place, (bits >> np.uint64(8)) | np.uint64(j << 56))
-        open_sets = signature.max(axis=1) >= np.uint64((j + 1) << 56)
+        np.minimum.at(signature.reshape(-1), owner[left] * size + place, (bits >> np.uint64(9)) | np.uint64(j << 55))
+        open_sets = signature.max(axis=1) >= np.uint64((j + 1) << 55)
         left = left[open_sets[owner[left]]]
     return signature
 
 
-def _binary_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Lists of the given sizes, cut from 64-bit values in a row."""
     cuts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.view(np.int64)))
 
 
+def _rows(table: np.ndarray) -> pa.Array:
+    return _lists(table.reshape(-1), np.full(*table.shape))
+
+
 def sketches(docs: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
-    """Columns key, n_shingles, set_a and set_b (equal for equal sets) and bands."""
+    """Columns key, n_shingles, set_a and set_b (equal for equal sets), bands and bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for i in range(0, len(texts), 200):
                 found, counts = shingles(texts[i : i + 200], shingle_words)
-                signature = super_minhash(found, counts, BANDS * BAND_ROWS)
+                signature = np.concatenate([super_minhash(arrays.mix(found + np.uint64(k)), counts, PLACES) for k in range(SIGNATURES)], axis=1)
                 weights = arrays.mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-                bands = arrays.mix((signature.reshape(-1, BANDS, BAND_ROWS) * weights).sum(axis=2, dtype=np.uint64))
+                bands = arrays.mix((signature[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS) * weights).sum(axis=2, dtype=np.uint64))
+                low = arrays.mix(signature)
+                planes = [(low >> np.uint64(k) & np.uint64(1)).astype(np.uint8) for k in range(PLACE_BITS)]
+                bits = np.packbits(np.concatenate(planes, axis=1), axis=1).view(np.int64)
                 sums = []
                 for salt in (1, 2):
                     total = np.concatenate([[0], np.cumsum(arrays.mix(found * np.uint64(2 * salt + 1)), dtype=np.uint64)]).astype(np.uint64)
                     ends = np.cumsum(counts)
                     sums.append(pa.array((total[ends] - total[ends - counts]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 200), pa.array(counts), *sums, _binary_rows(bands.reshape(-1), np.full(len(counts), BANDS))],
-                    names=["key", "n_shingles", "set_a", "set_b", "bands"],
+                    [batch.column(0).slice(i, 200), pa.array(counts), *sums, _rows(bands), _rows(bits)],
+                    names=["key", "n_shingles", "set_a", "set_b", "bands", "bits"],
                 )
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
+    return rows.mapInArrow(run, f"key {kind}, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
@@ -132,7 +146,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, key: str, text: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = shingles(batch.column(1).to_pylist(), shingle_words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), _binary_rows(found, counts)], names=["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found, counts)], names=["key", "shingles"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
@@ -168,43 +182,50 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     # Texts with equal sets are one node, named by the smallest key.
     nodes = (
         sketch.where("n_shingles > 0 and key is not null").groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("key").alias("node"), F.first("bands").alias("bands"))
+        .agg(F.min("key").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     )
     nodes = stored(nodes, "nodes")
     members = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "bucket"))
-    centres = members.groupBy("band", "bucket").agg(F.min(F.struct("node", "n")).alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(centres, ["band", "bucket"]).select("band", "bucket", "node", "n", F.col("centre.node").alias("centre"), F.col("centre.n").alias("centre_n")), "members")
-    involved = members.select(F.col("node").alias(key)).distinct()
-    sets = shingle_sets(docs.select(key, text).join(involved, key, "left_semi"), shingle_words, key, text)
-    sets = stored(sets.join(nodes.select(F.col("node").alias("key")), "key", "left_semi").dropDuplicates(["key"]), "sets")
+    # The same few texts are centres in all bands that they share.
+    order = Window.partitionBy("band", "bucket").orderBy(F.xxhash64("node"), "node")
+    centres = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CENTRES)
+    centres = stored(centres.select("band", "bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n")), "centres")
+    sizes = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, ["band", "bucket"]), "members")
+    involved = members.select(F.col("node").alias("key")).distinct()
+    maybe = tables.sieve(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", involved).where("maybe").drop("maybe")
+    sets = shingle_sets(maybe.join(involved, "key", "left_semi"), shingle_words, "key", "text")
+    sets = stored(sets.dropDuplicates(["key"]), "sets")
 
     fits = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     near = f"100 * common >= {percent} * union"
-    first = members.where("node != centre").where(fits.format("n", "centre_n")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    tested = stored(linked(first), "tested")
-    links = tested.where(near).select("a", "b")
+    first = members.join(centres, ["band", "bucket"]).where("node != centre").where(fits.format("n", "centre_n"))
+    first = first.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
+    links = linked(first).where(near).select("a", "b")
     group = stored(connected_components(links), "groups")
 
-    # What remains: texts of a bucket that no link joins to its centre, against the others there.
-    # Distance 1 - similarity is a metric, so two distances from the centre bound a third.
-    distance = tested.select(F.col("a").alias("centre"), F.col("b").alias("node"), (1 - F.col("common") / F.col("union")).alias("away"))
-    placed = (
-        members.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        .join(group.select(F.col("node").alias("centre"), F.col("component").alias("main")), "centre", "left")
-        .withColumn("main", F.coalesce("main", "centre"))
+    # What remains: in buckets with more texts than centres, those outside the largest group
+    # against the others that no link joins to them.
+    # Signatures differ in a place with this chance at the least similarity that counts.
+    chance = (1 - percent / 100) * (1 - 0.5**PLACE_BITS)
+    most = int(ALL_PLACES * chance + 4 * (ALL_PLACES * chance * (1 - chance)) ** 0.5)
+    placed = members.where(F.col("size") > CENTRES + 1).join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = (
+        placed.groupBy("band", "bucket", "component").agg(F.count("*").alias("most"))
+        .groupBy("band", "bucket").agg(F.max_by("component", F.struct("most", "component")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1").drop("groups")
     )
-    apart = placed.where("component != main")
-    mixed = apart.select("band", "bucket").distinct()
-    placed = placed.join(mixed, ["band", "bucket"], "left_semi").join(distance, ["centre", "node"], "left")
-    placed = stored(placed.where("node != centre").select("band", "bucket", "node", "n", "component", "main", "away"), "placed")
+    words = [F.col("bits")[i].alias(f"bits_{i}") for i in range(PLACE_BITS * ALL_PLACES // 64)]
+    placed = stored(placed.join(main, ["band", "bucket"]).join(nodes.select("node", *words), "node"), "placed")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
+    step = ALL_PLACES // 64
+    differing = " + ".join("bit_count(" + " | ".join(f"(x.bits_{i} ^ y.bits_{i})" for i in range(j, len(words), step)) + ")" for j in range(step))
     rest = x.join(
         y,
         F.expr(
             "x.band = y.band and x.bucket = y.bucket and x.component != y.component"
             " and (y.component = y.main or x.node < y.node)"
-            f" and {fits.format('x.n', 'y.n')}"
-            f" and coalesce(abs(x.away - y.away) <= {1 - percent / 100 + 1e-9}, true)"
+            f" and {fits.format('x.n', 'y.n')} and {differing} <= {most}"
         ),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     more = stored(linked(rest).where(near).select("a", "b"), "links")
@@ -227,7 +248,13 @@ def keep_distinct(docs: DataFrame, text: str = "text") -> DataFrame:
     docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     numbered = docs.sparkSession.read.parquet(folder)
     dropped = near_duplicates(numbered, key=row, text=text).where("not kept").select(row)
-    return numbered.join(dropped, row, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    dropped.write.parquet(f"{folder}-dropped")
+    dropped = docs.sparkSession.read.schema(dropped.schema).parquet(f"{folder}-dropped")
+    # Only rows that may be among the dropped ones are shuffled to find out.
+    flag = tables.free_name(numbered, "maybe")
+    sifted = tables.sieve(numbered, row, dropped, flag)
+    rest = sifted.where(f"not {flag}").unionByName(sifted.where(flag).join(dropped, row, "left_anti"))
+    return rest.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
