@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwise import schemas
-
 # A JSON number, or a string that is entirely a decimal number ("12", "12.50", "-0.5").
 # Thousands separators, "N/A", "--", booleans and empty strings do not match.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -37,9 +35,13 @@ def repaired_time(timestamp: Column) -> Column:
 
 
 def parse_tick_value(value: Column) -> Column:
-    """Parsed tick payload: an array of message objects (a bare object becomes a
-    one-element array), or null when the text is not a JSON array or object."""
-    return F.from_json(value.cast("string"), schemas.TICK_VALUE)
+    """Parsed tick payload in a one-element array, or null when the text is not JSON.
+
+    The brackets around the text make anything after the first value an error or a
+    second element, which a parser of single values would overlook.
+    """
+    text = value.cast("string")
+    return F.when(text.rlike(r"^[ \t\r\n]*[\[{]"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
 
 
 def tick_fields(parsed: Column) -> dict[str, Column]:
@@ -49,13 +51,18 @@ def tick_fields(parsed: Column) -> dict[str, Column]:
     is the first that applies of not_json, empty_array, no_symbol and bad_price;
     it is null for an accepted message.
     """
-    first = F.get(parsed, 0)
-    symbol = first.getField("StockSymbol")
-    price_text = first.getField("LastTradePrice")
+    messages = F.try_variant_get(parsed, "$[0]", "array<variant>")  # null for a bare object
+
+    def field(name: str) -> Column:
+        of_array = F.try_variant_get(parsed, f"$[0][0].{name}", "string")
+        return F.when(messages.isNotNull(), of_array).otherwise(F.try_variant_get(parsed, f"$[0].{name}", "string"))
+
+    symbol, price_text = field("StockSymbol"), field("LastTradePrice")
+    single = F.coalesce(F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1, F.lit(False))
     numeric = F.coalesce(price_text.rlike(NUMBER_TEXT), F.lit(False))
     reason = (
-        F.when(parsed.isNull(), F.lit("not_json"))
-        .when(F.size(parsed) == 0, F.lit("empty_array"))
+        F.when(~single, F.lit("not_json"))
+        .when(messages.isNotNull() & (F.size(messages) == 0), F.lit("empty_array"))
         .when(symbol.isNull(), F.lit("no_symbol"))
         .when(~numeric, F.lit("bad_price"))
     )

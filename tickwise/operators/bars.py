@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import schemas
+from tickwise.session import path_exists, run_dir
 
 BAR_ORDER = ("symbol", "day", "pos")
 
 
 def _parsed_responses(responses: DataFrame) -> DataFrame:
-    """Successful responses with a parseable array body, each request_id once,
-    with the parsed bars in column ``bars``."""
-    r = responses.dropDuplicates(["request_id"]).where(
+    """Successful responses with a parseable array body, the parsed bars in column ``bars``."""
+    r = responses.where(
         (F.col("status") == 200) & F.ltrim(F.col("body")).startswith("[")
     )
     parsed = r.select(
@@ -81,6 +81,9 @@ BAR_TABLE_COLUMNS = [
     "symbol", "day", "minute", "average", "high", "low", "volume", "request_id", "fetched_at",
 ]
 
+#: Minute of the one row that remembers the response of a day without bars.
+EMPTY_DAY = ""
+
 
 def _read(spark, path: str) -> DataFrame:
     return spark.read.schema(BAR_TABLE).parquet(path).select(*BAR_TABLE_COLUMNS)
@@ -88,7 +91,7 @@ def _read(spark, path: str) -> DataFrame:
 
 def read_bar_table(spark, path: str) -> DataFrame:
     """The minute-bar table: symbol, day, minute, average, high, low, volume, request_id."""
-    return _read(spark, path).select(
+    return _read(spark, path).where(F.col("minute") != EMPTY_DAY).select(
         "symbol", "day", "minute", "average", "high", "low", "volume", "request_id"
     )
 
@@ -100,20 +103,17 @@ def refresh_bar_table(spark, responses: DataFrame, path: str) -> None:
     A day partition is rewritten only when a response for it is newer (fetched_at,
     then request_id) than the one its rows came from; rewritten days are staged in
     the shared folder first, so the table is never read and overwritten in one
-    plan. Rerunning with the same input changes nothing.
+    plan. A newer response without bars clears its day. Rerunning with the same input
+    changes nothing.
     """
-    import uuid
-
-    from pyspark.errors import AnalysisException
-
-    incoming = bar_rows(latest_responses(responses)).select(*BAR_TABLE_COLUMNS)
-    try:
-        current = _read(spark, path)
-    except AnalysisException:
-        current = None
-    if current is None:
+    latest = latest_responses(responses)
+    empty = latest.where(F.size("bars") == 0).select("symbol", "day", "request_id", "fetched_at", F.lit(EMPTY_DAY).alias("minute"))
+    bars = bar_rows(latest).select(*BAR_TABLE_COLUMNS).withColumn("minute", F.coalesce("minute", F.lit("unknown")))
+    incoming = bars.unionByName(empty, allowMissingColumns=True)
+    if not path_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy("day").parquet(path)
         return
+    current = _read(spark, path)
     newest_new = incoming.groupBy("symbol", "day").agg(
         F.max(F.struct("fetched_at", "request_id")).alias("_new")
     )
@@ -129,7 +129,7 @@ def refresh_bar_table(spark, responses: DataFrame, path: str) -> None:
         .join(changed, ["symbol", "day"], "left_anti")
         .unionByName(incoming.join(changed, ["symbol", "day"], "left_semi"))
     )
-    stage = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    stage = run_dir(spark, "bar-refresh")
     merged.write.mode("overwrite").partitionBy("day").parquet(stage)
     staged = _read(spark, stage)
     (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions.encode import epoch_seconds
-from tickwise.operators.joins import small_side
 
 METRICS = ("price", "average", "variance", "window_average", "window_variance", "trend")
 POINT_COLUMNS = ["symbol", "metric", "ts", "topic", "partition", "offset", "value"]
@@ -56,12 +55,12 @@ def select_metric(series: DataFrame, metric: str = "window_average") -> DataFram
 
 def watched(series: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Points whose symbol is on the watchlist (exact match)."""
-    return series.join(small_side(watchlist.select("symbol").distinct()), "symbol", "left_semi")
+    return series.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
 
 
 def purge(series: DataFrame, removals: DataFrame) -> DataFrame:
     """Drop each symbol's points from before its last removal (``removed_at``)."""
-    r = small_side(removals.select(F.col("symbol").alias("_rs"), "removed_at"))
+    r = removals.select(F.col("symbol").alias("_rs"), "removed_at")
     cond = (F.col("symbol") == F.col("_rs")) & (F.col("ts") < F.col("removed_at"))
     return series.join(r, cond, "left_anti")
 

@@ -273,11 +273,14 @@ def streaming_window_stats(
     decides which late ticks are dropped. Streams cannot number rows, so the trend
     comes from the window's prices kept in tick order (sorted collected list; its
     size is bounded by the ticks of one symbol in one window). Copies of a message
-    are dropped within the watermark. Columns as ``window_stats`` (with trend).
+    are dropped in each window. Columns as ``window_stats`` (with trend).
     """
     size_s = f"{micros(size)} microseconds"
     slide_s = f"{micros(slide)} microseconds" if slide is not None else size_s
-    t = ticks.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    # Windows first: a tick is late only for windows that have closed.
+    t = ticks.withWatermark("ts", delay).withColumn("w", F.window("ts", size_s, slide_s))
+    # The window alone is the event time from here on; a stream may have only one.
+    t = t.withColumn("ts", F.timestamp_micros(F.unix_micros("ts"))).dropDuplicates(["w", "topic", "partition", "offset"])
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.avg("price").alias("average"),
@@ -285,7 +288,7 @@ def streaming_window_stats(
     ]
     if with_trend:
         aggs.append(F.sort_array(F.collect_list(F.struct("ts", "partition", "offset", "price"))).alias("_pts"))
-    g = t.groupBy(F.window("ts", size_s, slide_s).alias("w"), "symbol").agg(*aggs)
+    g = t.groupBy("w", "symbol").agg(*aggs)
     cols = [
         "symbol",
         F.col("w.start").alias("window_start"),

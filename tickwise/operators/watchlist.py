@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.joins import small_side
 from tickwise.operators.sequence import number_within
 
 ADD, REMOVE = "POST", "DELETE"
@@ -145,9 +144,9 @@ def gate(ticks: DataFrame, intervals: DataFrame, ts: str = "ts", bucket: str = "
             )
         ).alias("_cb"),
     )
-    t = t.join(small_side(open_iv), t["symbol"] == F.col("_os"), "left")
+    t = t.join(open_iv, t["symbol"] == F.col("_os"), "left")
     t = t.join(
-        small_side(closed),
+        closed,
         (F.col("symbol") == F.col("_cs"))
         & (F.col("_bucket") == F.col("_cb"))
         & (F.col(ts) >= F.col("_from"))
@@ -192,7 +191,7 @@ def responses(commands: DataFrame, bucket: str = "1 day") -> DataFrame:
         "command_id", key.alias("_key"), F.date_trunc(unit, F.col("received_at")).alias("_bucket")
     )
     alive = ok.join(
-        small_side(iv),
+        iv,
         (ok["_bucket"] == iv["_bucket"])
         & (F.col("_from") <= F.col("_key"))
         & (F.col("_to").isNull() | (F.col("_key") < F.col("_to"))),

@@ -87,9 +87,6 @@ TABLES = {
     "svm_vectors": SVM_VECTORS,
 }
 
-# Message payloads. Prices are read as text so that quoted numbers survive; the
-# decoder decides what counts as a number.
-TICK_VALUE = "array<struct<StockSymbol:string,LastTradePrice:string>>"
 BATCH_STATS_VALUE = "struct<symbol:string,timestamp:double,average:double,variance:double>"
 WINDOW_STATS_VALUE = (
     "struct<symbol:string,timestamp:double,variance:double,average:double,"
