@@ -199,27 +199,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     fits = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     near = f"100 * common >= {percent} * union"
+    # Signatures differ in a place with this chance at the least similarity that counts.
+    chance = (1 - percent / 100) * (1 - 0.5**PLACE_BITS)
+    most = int(ALL_PLACES * chance + 4 * (ALL_PLACES * chance * (1 - chance)) ** 0.5)
+    words = [F.col("bits")[i].alias(f"bits_{i}") for i in range(PLACE_BITS * ALL_PLACES // 64)]
+    step = ALL_PLACES // 64
+    differing = " + ".join("bit_count(" + " | ".join(f"(x.bits_{i} ^ y.bits_{i})" for i in range(j, len(words), step)) + ")" for j in range(step))
+
     first = members.join(centres, ["band", "bucket"]).where("node != centre").where(fits.format("n", "centre_n"))
     first = first.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
+    x, y = (nodes.select("node", *words).alias(side) for side in "xy")
+    first = first.join(x, F.expr("a = x.node")).join(y, F.expr("b = y.node")).where(f"{differing} <= {most}").select("a", "b")
     links = linked(first).where(near).select("a", "b")
     group = stored(connected_components(links), "groups")
 
     # What remains: in buckets with more texts than centres, those outside the largest group
     # against the others that no link joins to them.
-    # Signatures differ in a place with this chance at the least similarity that counts.
-    chance = (1 - percent / 100) * (1 - 0.5**PLACE_BITS)
-    most = int(ALL_PLACES * chance + 4 * (ALL_PLACES * chance * (1 - chance)) ** 0.5)
     placed = members.where(F.col("size") > CENTRES + 1).join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = (
         placed.groupBy("band", "bucket", "component").agg(F.count("*").alias("most"))
         .groupBy("band", "bucket").agg(F.max_by("component", F.struct("most", "component")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1").drop("groups")
     )
-    words = [F.col("bits")[i].alias(f"bits_{i}") for i in range(PLACE_BITS * ALL_PLACES // 64)]
     placed = stored(placed.join(main, ["band", "bucket"]).join(nodes.select("node", *words), "node"), "placed")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
-    step = ALL_PLACES // 64
-    differing = " + ".join("bit_count(" + " | ".join(f"(x.bits_{i} ^ y.bits_{i})" for i in range(j, len(words), step)) + ")" for j in range(step))
     rest = x.join(
         y,
         F.expr(
