@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         .groupBy("band", "bucket").agg(F.max_by("component", F.struct("most", "component")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1").drop("groups")
     )
-    placed = stored(placed.join(main, ["band", "bucket"]).join(nodes.select("node", *words), "node"), "placed")
+    placed = stored(placed.join(main, ["band", "bucket"]).join(nodes.select("node", "bands", *words), "node"), "placed")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     rest = x.join(
         y,
@@ -229,6 +229,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
             "x.band = y.band and x.bucket = y.bucket and x.component != y.component"
             " and (y.component = y.main or x.node < y.node)"
             f" and {fits.format('x.n', 'y.n')} and {differing} <= {most}"
+            # A pair that shares several bands is made in the first of them only.
+            " and array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true) = x.band + 1"
         ),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     more = stored(linked(rest).where(near).select("a", "b"), "links")
