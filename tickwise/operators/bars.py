@@ -138,3 +138,47 @@ def refresh_bar_table(spark, responses: DataFrame, path: str) -> None:
         .partitionBy("day")
         .parquet(path)
     )
+
+
+TICK_BARS = (
+    "symbol string, minute string, average double, high double, low double, open double, "
+    "close double, ticks bigint, day date"
+)
+TICK_BAR_KEY = ["symbol", "day", "minute"]
+TICK_BAR_VALUES = ["average", "high", "low", "open", "close", "ticks"]
+
+
+def tick_bars(ticks: DataFrame) -> DataFrame:
+    """One bar per symbol and UTC minute with a tick; ``ticks`` are distinct.
+
+    Open and close are the first and last price in (ts, partition, offset) order.
+    Columns: symbol, day, minute, average, high, low, open, close, ticks.
+    """
+    order = F.struct("ts", "partition", "offset")
+    bars = ticks.groupBy("symbol", F.date_trunc("minute", "ts").alias("_minute")).agg(
+        F.avg("price").alias("average"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.min_by("price", order).alias("open"),
+        F.max_by("price", order).alias("close"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return bars.select(
+        "symbol", F.to_date("_minute").alias("day"), F.date_format("_minute", "HH:mm").alias("minute"), *TICK_BAR_VALUES
+    )
+
+
+def read_tick_bars(spark, path: str) -> DataFrame:
+    """The bars at ``path``. Ticks only ever join a bar, so the row with the most is the newest."""
+    stored = spark.read.schema(TICK_BARS).parquet(path)
+    newest = stored.groupBy(*TICK_BAR_KEY).agg(F.max_by(F.struct(*TICK_BAR_VALUES), "ticks").alias("bar"))
+    return newest.select(*TICK_BAR_KEY, "bar.*")
+
+
+def update_tick_bars(spark, ticks: DataFrame, path: str) -> None:
+    """Add the bars that ``ticks`` make new or change to the table at ``path``."""
+    bars = tick_bars(ticks)
+    if path_exists(spark, path):
+        stored = spark.read.schema(TICK_BARS).parquet(path)
+        bars = bars.join(stored, [*TICK_BAR_KEY, "ticks"], "left_anti")
+    bars.repartitionByRange("day", "symbol").write.mode("append").partitionBy("day").parquet(path)

@@ -59,31 +59,3 @@ def number_within(
     """Add ``name``: the 0-based position of each row within its key in ``order``."""
     out = running_count(df, key, order, bucket, None, "_run")
     return out.withColumn(name, F.col("_run") - F.lit(1)).drop("_run")
-
-
-def running_max(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str | Column],
-    bucket: Sequence[Column],
-    value: Column,
-    name: str = "running_max",
-) -> DataFrame:
-    """Add ``name``: the maximum of ``value`` over the rows of the same key at or
-    before each row in ``order``, computed per bucket with a carried prefix
-    (``bucket`` non-decreasing along ``order``)."""
-    key = list(key)
-    bcols = [f"_b{i}" for i in range(len(bucket))]
-    b = df.select("*", *[c.alias(n) for c, n in zip(bucket, bcols)], value.alias("_v"))
-    maxima = b.groupBy(*key, *bcols).agg(F.max("_v").alias("_bmax"))
-    before = Window.partitionBy(*key).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select(*key, *bcols, F.max("_bmax").over(before).alias("_carry"))
-    joined = b.join(carried, [*key, *bcols])
-    within = Window.partitionBy(*key, *bcols).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = F.max("_v").over(within)
-    out = joined.withColumn(
-        name, F.when(F.col("_carry").isNull(), running).otherwise(F.greatest(running, F.col("_carry")))
-    )
-    return out.drop(*bcols, "_v", "_carry")

@@ -92,7 +92,8 @@ def window_summaries(
         fields = [F.col(f) for f in M.SUMMARY_FIELDS]
         expanded = panes.select(
             "symbol",
-            F.explode(F.sequence(first, last, F.lit(slide_us))).alias("_start"),
+            # With a slide above the size, some panes lie in no window.
+            F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))).alias("_start"),
             F.struct(F.col("pane"), *fields).alias("_p"),
         )
         merged = (
@@ -223,31 +224,15 @@ def rolling_tick_stats(
     ).select("partition", "offset", "symbol", "ts", "average", "variance", "trend")
 
 
-def arrival_batch_stats(
-    ticks: DataFrame, size: str = "5 seconds", block: int = 100_000
-) -> DataFrame:
+def arrival_batch_stats(ticks: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Mean and population variance per symbol and arrival batch of ``size``.
 
-    Landed messages carry their create time, not their arrival. A message appended
-    to a partition arrives after every message before it, so its arrival time is
-    estimated as the running maximum of create times along the partition's
-    offsets (computed per block of ``block`` offsets with a carried prefix).
-    Batches are aligned to the epoch, as micro-batches of a fixed trigger are.
+    ``ticks`` have their arrival time in ``arrived_at``. Batches are aligned to the epoch,
+    as micro-batches of a fixed trigger are.
     Columns: symbol, batch_start, batch_end, n, average, variance.
     """
-    from tickwise.operators.sequence import running_max
-
     size_us = micros(size)
-    arrived = running_max(
-        ticks,
-        ["topic", "partition"],
-        ["offset"],
-        [F.floor(F.col("offset") / F.lit(block))],
-        F.unix_micros(F.col("ts")),
-        "_arrival",
-    )
-    batch = _floor_to(F.col("_arrival"), size_us)
-    out = arrived.groupBy("symbol", batch.alias("_b")).agg(
+    out = ticks.groupBy("symbol", _floor_to(F.unix_micros("arrived_at"), size_us).alias("_b")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("price").alias("average"),
         F.var_pop("price").alias("variance"),
@@ -260,6 +245,56 @@ def arrival_batch_stats(
     )
 
 
+def late_windows(
+    ticks: DataFrame, size: int | str, slide: int | str | None = None, delay: int | str = 0
+) -> DataFrame:
+    """Per symbol and window: its ticks that arrived ``delay`` after its end, or later.
+
+    ``ticks`` have their arrival time in ``arrived_at``. Only late ticks are shuffled.
+    Columns: symbol, window_start, window_end, late, late_sum (of prices), late_min_ts,
+    late_max_ts, last_arrival.
+    """
+    size_us = micros(size)
+    slide_us = micros(slide) if slide is not None else size_us
+    us = F.unix_micros("ts")
+    earliest = us - F.lit(size_us - 1)
+    first, last = earliest + F.pmod(-earliest, F.lit(slide_us)), _floor_to(us, slide_us)
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))
+    late = ticks.select("symbol", "ts", "price", "arrived_at", F.explode(starts).alias("_start")).where(
+        F.unix_micros("arrived_at") >= F.col("_start") + F.lit(size_us + micros(delay))
+    )
+    return late.groupBy("symbol", "_start").agg(
+        F.count(F.lit(1)).alias("late"),
+        F.sum("price").alias("late_sum"),
+        F.min("ts").alias("late_min_ts"),
+        F.max("ts").alias("late_max_ts"),
+        F.max("arrived_at").alias("last_arrival"),
+    ).select(
+        "symbol",
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        "late", "late_sum", "late_min_ts", "late_max_ts", "last_arrival",
+    )
+
+
+def window_corrections(ticks: DataFrame, size: int | str = "30 seconds", slide: int | str = "10 seconds") -> DataFrame:
+    """Windows that got ticks after their end: what was known then, and what is right now.
+
+    ``ticks`` are distinct and have their arrival time in ``arrived_at``.
+    Columns: symbol, window_start, window_end, first_n, first_average (null if nothing had
+    arrived by the window's end), n, average, variance, trend, corrected_at.
+    """
+    late = late_windows(ticks, size, slide).select("symbol", "window_start", "late", "late_sum", "last_arrival")
+    first_n = F.col("n") - F.col("late")
+    return window_summaries(ticks, size, slide).join(late, ["symbol", "window_start"]).select(
+        "symbol", "window_start", "window_end",
+        first_n.alias("first_n"),
+        F.when(first_n > 0, (F.col("s") - F.col("late_sum")) / first_n).alias("first_average"),
+        *_stats_columns(True)[3:],
+        F.col("last_arrival").alias("corrected_at"),
+    )
+
+
 def streaming_window_stats(
     ticks: DataFrame,
     size: int | str,
@@ -273,7 +308,8 @@ def streaming_window_stats(
     decides which late ticks are dropped. Streams cannot number rows, so the trend
     comes from the window's prices kept in tick order (sorted collected list; its
     size is bounded by the ticks of one symbol in one window). Copies of a message
-    are dropped in each window. Columns as ``window_stats`` (with trend).
+    are dropped in each window. Columns as ``window_stats`` (with trend), and newest: the
+    window's newest tick time.
     """
     size_s = f"{micros(size)} microseconds"
     slide_s = f"{micros(slide)} microseconds" if slide is not None else size_s
@@ -285,6 +321,7 @@ def streaming_window_stats(
         F.count(F.lit(1)).alias("n"),
         F.avg("price").alias("average"),
         F.var_pop("price").alias("variance"),
+        F.max("ts").alias("newest"),
     ]
     if with_trend:
         aggs.append(F.sort_array(F.collect_list(F.struct("ts", "partition", "offset", "price"))).alias("_pts"))
@@ -293,7 +330,7 @@ def streaming_window_stats(
         "symbol",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
-        "n", "average", "variance",
+        "n", "average", "variance", "newest",
     ]
     if with_trend:
         n = F.col("n")

@@ -2,7 +2,7 @@
 
 Builds examples from the stored chart responses, searches the classifier grid,
 refits the best pair on all examples and saves it under MODEL_NAME in the shared
-folder (spark.checkpoint.dir), where the stream job can load it.
+folder (spark.checkpoint.dir). It prints the folder to give to the stream job as --models.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tickwise.plans.training import DEFAULT_END_DAY, trend_model_training
+from tickwise.plans.training import DEFAULT_END_DAY, saved_models, trend_model_training
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName("trend-model-training").getOrCreate()
     out = trend_model_training(spark, a.tables, a.model_name, a.end_day)
+    print(f"saved {a.model_name} in {saved_models(spark)}")
     print(out.groupBy("label", "prediction").count().orderBy("label", "prediction").collect())
 
 

@@ -89,9 +89,26 @@ def tick_rolling_stats(spark: SparkSession, base_dir: str, lookback: int = 30) -
     return stats.rolling_tick_stats(ticks(spark, base_dir), lookback)
 
 
+def arrived_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct ticks with ``arrived_at``, the time the broker appended them; ticks whose
+    arrival isn't known are left out."""
+    arrivals = tables.read_table(spark, base_dir, "tick_arrivals").dropDuplicates([*MESSAGE_KEY])
+    return ticks(spark, base_dir, distinct=False).dropDuplicates([*MESSAGE_KEY]).join(arrivals, [*MESSAGE_KEY])
+
+
 def arrival_batch_stats(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
     """Mean and variance per symbol over arrival-time micro-batches of ``size``."""
-    return stats.arrival_batch_stats(ticks(spark, base_dir), size)
+    return stats.arrival_batch_stats(arrived_ticks(spark, base_dir), size)
+
+
+def late_ticks(
+    spark: SparkSession, base_dir: str, size: str = "5 seconds", delay: str = "10 minutes"
+) -> DataFrame:
+    """Per symbol and window: the ticks that a stream with a watermark of ``delay`` misses,
+    as they arrived that long after the window's end. Columns: symbol, window_start,
+    window_end, late, late_min_ts, late_max_ts."""
+    late = stats.late_windows(arrived_ticks(spark, base_dir), size, delay=delay)
+    return late.select("symbol", "window_start", "window_end", "late", "late_min_ts", "late_max_ts")
 
 
 def window_features(
@@ -104,7 +121,12 @@ def window_features(
     )
 
 
-def load_stored_model(spark: SparkSession, base_dir: str, model_name: str) -> svm.SigmoidModel:
+def load_stored_model(
+    spark: SparkSession, base_dir: str, model_name: str, models: str | None = None
+) -> svm.SigmoidModel:
+    """A model of the tables in ``base_dir``, or one that the trainer saved in the folder ``models``."""
+    if models:
+        return svm.read_model(spark, os.path.join(models, model_name), model_name)
     return svm.load_model(
         tables.read_table(spark, base_dir, "svm_models"),
         tables.read_table(spark, base_dir, "svm_vectors"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import features, svm
-from tickwise.session import run_dir, prepare_session
+from tickwise.plans.ticks import load_stored_model
+from tickwise.plans.ticks import ticks as decoded_ticks
+from tickwise.session import prepare_session, run_dir, shared_dir
 from tickwise.sources import tables
 
 DEFAULT_END_DAY = "2026-03-08"
@@ -57,21 +58,13 @@ def cv_folds(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return features.cv_folds(training_set(spark, base_dir), k)
 
 
-def stored_model(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> svm.SigmoidModel:
-    return svm.load_model(
-        tables.read_table(spark, base_dir, "svm_models"),
-        tables.read_table(spark, base_dir, "svm_vectors"),
-        model_name,
-    )
-
-
 def _scored(examples: DataFrame, model: svm.SigmoidModel) -> DataFrame:
     return svm.predict(examples, model, features.NORMALISED, normalise=False)
 
 
 def batch_predict(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Training examples scored with a stored model: symbol, day, pos, decision, prediction."""
-    model = stored_model(spark, base_dir, model_name)
+    model = load_stored_model(spark, base_dir, model_name)
     return _scored(training_set(spark, base_dir), model).select(
         "symbol", "day", "pos", "decision", "prediction"
     )
@@ -80,7 +73,7 @@ def batch_predict(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_
 def model_store(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Save a stored model to a folder, load it back in a separate session and score
     the training examples with the loaded model."""
-    model = stored_model(spark, base_dir, model_name)
+    model = load_stored_model(spark, base_dir, model_name)
     path = os.path.join(run_dir(spark, "model_store"), model_name)
     svm.save_model(spark, model, path)
     other = spark.newSession()
@@ -92,7 +85,7 @@ def model_store(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MO
 
 def model_scoring_job(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Write a stored model's predictions for all training examples to a table."""
-    model = stored_model(spark, base_dir, model_name)
+    model = load_stored_model(spark, base_dir, model_name)
     scored = _scored(training_set(spark, base_dir), model).select(
         "symbol", "day", "pos", "label", "decision", "prediction"
     )
@@ -105,19 +98,23 @@ def bar_history_refresh(spark: SparkSession, base_dir: str, table: str | None =
     """Upsert the newest successful response of each symbol and day into a minute-bar
     table partitioned by day, and return the table.
 
-    Responses are applied in two passes (those fetched before the median fetch time,
-    then all) and the second pass is repeated: the table must equal a single pass
-    over everything, and a rerun must change nothing.
+    Newer responses replace the rows of their day; running again changes nothing.
     """
     path = table or os.path.join(run_dir(spark, "bar_history"), "bars")
-    r = responses(spark, base_dir)
-    cut = r.agg(F.percentile_approx("fetched_at", 0.5)).collect()[0][0]
-    bar_ops.refresh_bar_table(spark, r.where(F.col("fetched_at") < F.lit(cut)), path)
-    bar_ops.refresh_bar_table(spark, r, path)
-    bar_ops.refresh_bar_table(spark, r, path)
+    bar_ops.refresh_bar_table(spark, responses(spark, base_dir), path)
     return bar_ops.read_bar_table(spark, path)
 
 
+def tick_bar_job(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Minute bars built from the collected ticks, for training without chart responses.
+
+    The table is partitioned by day. Running again adds the bars that new ticks change,
+    late ones included. Columns: symbol, day, minute, average, high, low, open, close, ticks."""
+    path = table or os.path.join(run_dir(spark, "tick_bars"), "bars")
+    bar_ops.update_tick_bars(spark, decoded_ticks(spark, base_dir), path)
+    return bar_ops.read_tick_bars(spark, path)
+
+
 def _fitted_scores(examples: DataFrame, model: svm.SigmoidModel) -> DataFrame:
     return _scored(examples, model).select("symbol", "day", "pos", "label", "decision", "prediction")
 
@@ -134,6 +131,11 @@ def svm_fit(spark: SparkSession, base_dir: str, c: float = 8.0, gamma: float = 2
     return _fitted_scores(examples, model)
 
 
+def saved_models(spark: SparkSession) -> str:
+    """The folder where the trainer saves models, each under its name."""
+    return os.path.join(shared_dir(spark), "models")
+
+
 def _search(spark: SparkSession, base_dir: str, end_day: str, name: str):
     from tickwise.operators import svm_fit as fitting
 
@@ -141,7 +143,7 @@ def _search(spark: SparkSession, base_dir: str, end_day: str, name: str):
     folds = features.cv_folds(examples)
     rows, (gamma, c), weights, z = fitting.grid_search(examples, folds)
     model = fitting.to_model(name, z, weights, gamma, c)
-    path = os.path.join(run_dir(spark, "trend_model"), name)
+    path = os.path.join(saved_models(spark), name)
     svm.save_model(spark, model, path)
     table = spark.createDataFrame(
         [(g, cc, acc, (g, cc) == (gamma, c)) for g, cc, acc in rows],

@@ -77,8 +77,19 @@ SVM_VECTORS = T.StructType(
     ]
 )
 
+# When the broker appended each message of the tick topic.
+TICK_ARRIVALS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "tick_messages": MESSAGES,
+    "tick_arrivals": TICK_ARRIVALS,
     "stat_messages": MESSAGES,
     "quote_responses": QUOTE_RESPONSES,
     "bar_responses": BAR_RESPONSES,

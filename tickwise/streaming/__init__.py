@@ -3,7 +3,6 @@
 from tickwise.streaming.jobs import (
     stream_batch_stats,
     stream_chart_series,
-    stream_late_ticks,
     stream_predict,
     stream_prediction_score,
     stream_quote_ingest,
@@ -13,12 +12,12 @@ from tickwise.streaming.jobs import (
     stream_window_stats,
     tick_landing,
     tick_stream_job,
+    trained_signal_job,
 )
 
 __all__ = [
     "stream_batch_stats",
     "stream_chart_series",
-    "stream_late_ticks",
     "stream_predict",
     "stream_prediction_score",
     "stream_quote_ingest",
@@ -28,4 +27,5 @@ __all__ = [
     "stream_window_stats",
     "tick_landing",
     "tick_stream_job",
+    "trained_signal_job",
 ]
