@@ -6,11 +6,11 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
-from tests.helpers import EPOCH, at, messages
+from tests.helpers import EPOCH, at, messages, ticks
 
 from tickwise import schemas, streaming
 from tickwise.functions import encode
-from tickwise.operators import bars, decode, quotes
+from tickwise.operators import bars, decode, quotes, stats, svm
 
 
 def tick(symbol: str, price) -> str:
@@ -74,3 +74,53 @@ def test_ticks_of_open_windows_count(spark, tmp_path):
         part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/tick_messages.parquet")
     found = streaming.stream_window_stats(spark, str(tmp_path), "30 seconds", "30 seconds", delay="5 seconds")
     assert [r.n for r in found.collect()] == [4]
+
+
+def test_each_window_is_published_once(spark, tmp_path):
+    model = svm.SigmoidModel("mine", 1.0, 0.0, 0.5, vectors=[(1.0, 0.0, 0.0)], weights=[1.0])
+    svm.save_model(spark, svm.SigmoidModel("mine", 1.0, 0.0, -9.0), f"{tmp_path}/models/mine")
+    svm.save_model(spark, model, f"{tmp_path}/models/mine")  # the newest version counts
+    data = messages(spark, [tick("A", p) for p in range(1, 9)], start=1, step=7)
+    for part in ("offset in (0, 2)", "offset in (1, 3, 4)", "offset in (4, 5)", "offset in (6, 7)"):
+        data.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/tick_messages.parquet")
+        found = streaming.tick_stream_job(
+            spark, str(tmp_path), batch_topic="five", window_topic="thirty", target=f"{tmp_path}/out", model_name="mine",
+            delay="10 seconds", models=f"{tmp_path}/models",
+        )
+    table = [r for r in found.collect() if r.kind == "batch"]
+    assert len(table) == 8 and {r.n for r in table} == {1}
+    assert {r.prediction for r in found.collect() if r.kind == "window"} == {1}
+    for kind, topic, last in (("batch", "five", at(40)), ("window", "thirty", at(40))):
+        sent = [json.loads(r.value) for r in spark.read.parquet(f"{tmp_path}/out/{kind}/{topic}").collect()]
+        ends = sorted((m["timestamp"], m["average"]) for m in sent)
+        closed = [r for r in found.collect() if r.kind == kind and r.window_end <= last]
+        assert ends == sorted((r.window_end.timestamp(), r.average) for r in closed)
+
+
+def test_streams_go_on_in_their_folder(spark, tmp_path):
+    commands = [(1, at(1), "POST", "A"), (2, at(2), "POST", "B"), (3, at(3), "DELETE", "A"), (2, at(2), "POST", "B")]
+    ticks = messages(spark, [tick(s, p) for p in range(1, 4) for s in "AB"], start=10)
+    for i in (0, 2):
+        part = spark.createDataFrame(commands[i : i + 2], "command_id long, received_at timestamp, method string, symbol string")
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/watch_commands.parquet")
+        ticks.where(f"offset between {i} and {i + 2}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/tick_messages.parquet")
+        ticks.where("false").withColumn("topic", F.lit("average-stock-price")).coalesce(1).write.mode("append").parquet(f"{tmp_path}/stat_messages.parquet")
+        watched = streaming.stream_watchlist(spark, str(tmp_path), f"{tmp_path}/watched")
+        chart = streaming.stream_chart_series(spark, str(tmp_path), 2, f"{tmp_path}/charts")
+    assert rows(watched) == [("B", at(2))]
+    assert rows(chart.select("symbol", "metric", "value", "rank")) == [("B", "price", 1.0, 2), ("B", "price", 2.0, 1)]
+
+
+def test_bars_take_late_ticks(spark, tmp_path):
+    path, all_ticks = f"{tmp_path}/bars", ticks(spark, [("A", 5, 2), ("A", 70, 3), ("A", 1, 7), ("B", 2, 1)])
+    for part, n_rows in (("offset < 2", 2), ("offset < 2", 2), ("true", 4), ("true", 4)):
+        bars.update_tick_bars(spark, all_ticks.where(part), path)
+        assert spark.read.parquet(path).count() == n_rows
+    found = bars.read_tick_bars(spark, path)
+    assert rows(found) == rows(bars.tick_bars(all_ticks))
+    assert ("A", EPOCH.date(), "00:00", 4.5, 7.0, 2.0, 7.0, 2.0, 2) in rows(found)
+
+
+def test_slide_above_size(spark):
+    found = stats.window_stats(ticks(spark, [("A", 1, 2), ("A", 12, 3), ("A", 21, 4)]), "10 seconds", "20 seconds")
+    assert rows(found.select("window_start", "n")) == [(at(0), 1), (at(20), 1)]
