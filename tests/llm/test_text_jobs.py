@@ -146,6 +146,21 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, language.train(docs)).collect()} == {("und", 0.0)}
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, data_dir):
+    """Besides the table's own texts: two languages that it doesn't hold, and made-up gibberish."""
+    docs = tables.read(spark, f"{data_dir}/sf0.01", "documents").select("doc_id", "text")
+    rng = random.Random(4)
+    others = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(80)),
+    ]
+    rows = docs.union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(others)], docs.schema))
+    trees = language.train(tables.read(spark, f"{data_dir}/sf0.01", "documents").where(~language.held_out()))
+    kept = {r.doc_id for r in language.keep_known(rows, trees).collect()}
+    assert kept == {r.doc_id for r in docs.collect() if re.search(r"[^\W\d_]", r.text or "")}
+
+
 def test_code_length_is_the_sum_over_bytes():
     trees = language.ContextTrees({"a": [b"abcabcabd" * 5], "b": [b"xyzzy abc" * 5]})
     text = b"abcabq xyz\xff abd"

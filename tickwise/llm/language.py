@@ -4,7 +4,8 @@ Each language has a context tree: how often each byte followed each context of u
 three bytes. A byte that a context hasn't seen costs an escape and is coded one context
 shorter. The statistics are frozen after training, so the cost of a byte depends only
 on the three bytes before it, and the exact code length of a whole text is a sum of
-table entries. The language that codes the text shortest wins.
+table entries. The language that codes the text shortest wins, unless even that one needs
+far more bits a byte than labelled texts do: then the text is in no learned language.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from tickwise.llm import tables
 #: Training texts of each language, at most, and bytes read of each.
 TEXTS_PER_LANGUAGE, BYTES_PER_TEXT = 300, 4_000
 UNDETERMINED = "und"
+#: Share of labelled texts that may need more bits a byte than the upper end of known texts.
+OUTLIERS = 0.01
+#: Bits that a text may need beyond the limit, as for one key or number that no language predicts.
+FREE_BITS = 256
 #: Memory for the table of frequent contexts; others are computed when they occur.
 TABLE_BYTES = 96 << 20
 #: Bytes of text that one pass works on.
@@ -48,10 +53,14 @@ def _at(keys: np.ndarray, sorted_keys: np.ndarray, values: np.ndarray) -> np.nda
 
 
 class ContextTrees:
-    """The trees of all languages. Immutable after training; small enough to send to every task."""
+    """The trees of all languages. Immutable after training; small enough to send to every task.
+
+    ``limit`` is the bits a byte above which a text is in none of the languages.
+    """
 
     def __init__(self, samples: dict[str, list[bytes]]):
         self.languages = sorted(samples)
+        self.limit = np.inf
         self.orders: list[list[dict[str, np.ndarray]]] = []
         pairs = np.zeros(1 << 16, np.int64)
         for language in self.languages:
@@ -134,6 +143,29 @@ class ContextTrees:
             np.add.at(out[:, k], rows, np.add.reduceat(bits, starts, dtype=np.float64))
 
 
+def calibrated_limit(samples: dict[str, list[bytes]]) -> float:
+    """Bits a byte that tell texts in a learned language from others.
+
+    Trees of every other text code the texts between them. A text's own language shows what
+    known texts need, the best of the other languages what a text needs whose language was
+    not learned. The limit lies halfway from the upper end of the first to the median of the
+    second, which is 8, a plain byte, if there is one language only.
+    """
+    texts = {k: sorted({t for t in v if t}) for k, v in samples.items()}
+    trees = ContextTrees({k: v[::2] for k, v in texts.items()})
+    no_table = np.full(1 << 16, -1, np.int32), np.empty((len(texts), 0), np.float32)
+    known, foreign = [], []
+    for k, language in enumerate(trees.languages):
+        if rest := texts[language][1::2]:
+            rates = trees.code_lengths(rest, *no_table) / np.array([[len(t)] for t in rest])
+            known += rates[:, k].tolist()
+            foreign += np.delete(rates, k, axis=1).min(axis=1, initial=np.inf if len(texts) > 1 else 8).tolist()
+    if not known:
+        return np.inf
+    upper = float(np.quantile(known, 1 - OUTLIERS))
+    return upper + max(0.0, float(np.median(foreign)) - upper) / 2
+
+
 _tables: dict[int, tuple] = {}
 
 
@@ -149,16 +181,19 @@ def _loaded(trees: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
 def predict(texts: list[str | None], trees: ContextTrees) -> tuple[list[str], np.ndarray]:
     """Language and score of each text.
 
-    The score is the chance of the language if each is as likely at first. A null text
-    or one without a letter is undetermined, with score 0; ties go to the first name.
+    The score is the chance of the language if each is as likely at first. A null text, one
+    without a letter and one in no learned language are undetermined, with score 0; ties go
+    to the first name.
     """
-    lengths = trees.code_lengths([(t or "").encode() for t in texts], *_loaded(trees))
+    data = [(t or "").encode() for t in texts]
+    lengths = trees.code_lengths(data, *_loaded(trees))
     if not trees.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     best = lengths.argmin(axis=1)
     with np.errstate(under="ignore"):
         score = 1 / np.exp2(np.maximum(lengths.min(axis=1)[:, None] - lengths, -1000)).sum(axis=1)
     known = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
+    known &= lengths.min(axis=1) <= FREE_BITS + trees.limit * np.array([max(1, len(t)) for t in data])
     return [trees.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], np.where(known, score, 0.0)
 
 
@@ -170,7 +205,9 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text") -> Contex
     samples: dict[str, list[bytes]] = {}
     for row in rows.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).collect():
         samples.setdefault(row.language, []).append(bytes(row.bytes))
-    return ContextTrees({k: sorted(v) for k, v in samples.items()})
+    trees = ContextTrees({k: sorted(v) for k, v in samples.items()})
+    trees.limit = calibrated_limit(samples)
+    return trees
 
 
 def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: str = "text") -> DataFrame:
