@@ -241,3 +241,10 @@ def test_main_text_of_unseen_layouts():
     assert model.extract(around) == [expected] * 3
     assert model.extract([None, "", "<", "<!-- open", "<script>x"])[:2] == ["", ""]
     assert model.extract(["<div>" * 3000 + "x"]) is not None
+
+
+def test_text_after_an_empty_drawing_stays():
+    page = "<body><article><h1>Title of it</h1><p>First part {}of a sentence.</p><p>The second part comes after it.</p></article></body>"
+    drawings = ["<svg class='icon' />", "<svg/>", '<svg alt="a > b"/>', "<MATH />", "<svg><path d='M0'/></svg>", '<svg alt="/>">no text</svg>']
+    expected = "Title of it First part of a sentence. The second part comes after it."
+    assert page_text.trained().extract([page.format(d) for d in drawings]) == [expected] * len(drawings)

@@ -38,7 +38,8 @@ ENDS = {
 WITHIN_P = INLINE | VOID - {"hr"} | {"button"}
 P_SCOPE = frozenset("button td th caption table html".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # empty, without an end tag
+    r"|<(" + "|".join(SILENT) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*>""",
     re.S | re.I,
 )
