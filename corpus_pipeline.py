@@ -14,7 +14,7 @@ from tickwise.session import run_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the fixed limits or that the isolation forest finds unusual."""
+    """Drop documents that fail the fixed limits or that an isolation forest finds unusual."""
     tables.prepare(spark)
     return quality.keep_good(docs, quality.fitted(docs, tables.read(spark, sf_dir, "labels")))
 

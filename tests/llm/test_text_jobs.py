@@ -138,6 +138,16 @@ def test_quality_counts_and_forest(spark, docs):
     assert quality.keep_good(docs, forest).columns == docs.columns
 
 
+def test_rare_kind_of_bad_text_is_rejected(spark):
+    """Made-up junk: most of it has symbols; a few texts have glued words instead."""
+    good, symbols = [prose(i, 100) for i in range(600)], [prose(i, 100).replace(" ", "### ") for i in range(60)]
+    glued = [re.sub(r"(\w+) (\w+) (\w+)", r"\1\2\3", prose(i, 300)) for i in range(12)]
+    df = spark.createDataFrame(list(enumerate(good + symbols + glued)), "doc_id long, text string")
+    labels = df.select("doc_id", (F.col("doc_id") < 600).cast("int").alias("quality")).where("doc_id % 3 = 0")
+    kept = {r.doc_id for r in quality.judge(df, quality.fitted(df, labels)).where("kept").collect()}
+    assert not kept & set(range(600, 672)) and len(kept) >= 597
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = tables.read(spark, f"{data_dir}/sf0.01", "documents")
     found = language.identify(docs, language.train(docs.where(~language.held_out()))).join(docs.where(language.held_out()), "doc_id").where("n_chars > 50")

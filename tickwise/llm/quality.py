@@ -1,9 +1,10 @@
-"""Quality rules: counts that flag bad text, and an isolation forest over them.
+"""Quality rules: counts that flag bad text, and isolation forests over them.
 
-Fixed limits reject texts that are too short or repeat themselves. For the rest, an
-isolation forest looks at the rules' statistics together: random splits separate an
-unusual document from labelled ones after few steps, so a short path means an anomaly.
-The path length below which a document is rejected is calibrated on labelled rows.
+Fixed limits reject texts that are too short or repeat themselves. For the rest, isolation
+forests look at each of the rules' statistics and at all of them together: random splits
+separate an unusual document from labelled ones after few steps, so a short path means an
+anomaly. Each forest has a limit of its own, calibrated on labelled rows, so that a rare
+kind of bad text isn't averaged away by statistics in which it is usual.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ TREES, SAMPLE, DEPTH = 200, 256, 8
 BAD_SHARE = 0.03
 #: Share of good labelled rows that calibration may reject at most.
 GOOD_LOSS = 0.002
+#: Share of bad labelled rows that must stand out in a statistic before it rejects rows that others explain.
+EVIDENCE = 0.05
+#: The chance of each statistic to be split on, by forest.
+VIEWS = np.vstack([np.eye(4), np.ones(4)])
 
 
 def count_text(text: str | None) -> tuple[int, int, int, int, int]:
@@ -88,9 +93,9 @@ class IsolationForest:
     def __init__(self, rows: np.ndarray, weights: np.ndarray, seed: int = 7):
         rng = np.random.default_rng(seed)
         size = 2 ** (DEPTH + 1) - 1
-        self.feature = np.zeros((TREES, size), np.int64)
+        self.feature = np.zeros((TREES, size), np.int8)
         self.split = np.full((TREES, size), np.inf)
-        self.depth = np.zeros((TREES, size))
+        self.depth = np.zeros((TREES, size), np.float32)
         self.limit = -np.inf
         for t in range(TREES):
             part = rows[rng.choice(len(rows), min(SAMPLE, len(rows)), replace=False)]
@@ -131,25 +136,23 @@ class IsolationForest:
         return total / TREES
 
 
-def relevance(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """How well each statistic alone tells bad rows from good ones, 0 (not at all) to 1.
+def limits(good: np.ndarray, bad: np.ndarray, loss: float, least: float = 0) -> np.ndarray:
+    """The limit of each forest, from the path lengths of labelled rows by forest.
 
-    A repeated line or two is unusual as well, but says nothing about quality.
+    It lies between the shortest paths of good rows, without a share of ``loss``, and the
+    longest path of bad rows below them. A forest that finds no bad row there, or fewer
+    than ``least``, rejects nothing.
     """
-    if not len(bad):
-        return np.ones(good.shape[1])
-    both = pd.DataFrame(np.concatenate([good, bad])).rank().to_numpy()
-    area = (both[len(good) :].sum(axis=0) - len(bad) * (len(bad) + 1) / 2) / (len(good) * len(bad))
-    apart = np.abs(2 * area - 1) ** 2
-    return np.where(apart > 0.1 * apart.max(), apart, 0)
+    allowed = np.sort(good, axis=0)[int(loss * len(good))]
+    below = np.where(bad < allowed, bad, -np.inf).max(axis=0, initial=-np.inf)
+    return np.where((bad < allowed).sum(axis=0) >= least, (allowed + below) / 2, -np.inf)
 
 
-def fit(counts: np.ndarray, good: np.ndarray) -> IsolationForest | None:
+def fit(counts: np.ndarray, good: np.ndarray) -> list[IsolationForest] | None:
     """Fit on labelled rows that pass the fixed limits; None without good rows.
 
-    The limit lies between the shortest paths of good rows, without the GOOD_LOSS
-    shortest, and the longest path of bad rows below them. Without bad rows the forest
-    rejects nothing.
+    The limits reject no good row, unless bad rows are left that way: for those, all
+    forests together may reject GOOD_LOSS of the good ones.
     """
     passed = ~fails_base(counts)
     counts, good = counts[passed], good[passed]
@@ -158,13 +161,18 @@ def fit(counts: np.ndarray, good: np.ndarray) -> IsolationForest | None:
     rows = features(counts)
     bad = rows[~good]
     some_bad = bad[: max(1, int(BAD_SHARE * good.sum()))] if len(bad) else bad
-    forest = IsolationForest(np.concatenate([rows[good], some_bad]), relevance(rows[good], bad))
-    if len(bad):
-        of_good, of_bad = np.sort(forest.path_length(rows[good])), np.sort(forest.path_length(bad))
-        allowed = of_good[int(GOOD_LOSS * len(of_good))]
-        below = of_bad[of_bad < allowed]
-        forest.limit = (allowed + below[-1]) / 2 if len(below) else -np.inf
-    return forest
+    forests = [IsolationForest(np.concatenate([rows[good], some_bad]), view) for view in VIEWS]
+    of_good, of_bad = path_lengths(forests, rows[good]), path_lengths(forests, bad)
+    strict = limits(of_good, of_bad, 0, EVIDENCE * len(bad))
+    left = of_bad[(of_bad >= strict).all(axis=1)]
+    for forest, limit in zip(forests, np.maximum(strict, limits(of_good, left, GOOD_LOSS / len(VIEWS))), strict=True):
+        forest.limit = limit
+    return forests
+
+
+def path_lengths(forests: list[IsolationForest], rows: np.ndarray) -> np.ndarray:
+    """Mean path length of each row in each forest: rows by forests."""
+    return np.stack([f.path_length(rows) for f in forests], axis=1)
 
 
 def labelled_counts(docs: DataFrame, labels: DataFrame, key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -193,25 +201,25 @@ def hash_order(key) -> tuple[int, str]:
     return int.from_bytes(str(key).encode()[::-1], "little") * 0x9E3779B97F4A7C15 % (1 << 64), str(key)
 
 
-def _judged(texts: list[str | None], forest: IsolationForest | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _judged(texts: list[str | None], forests: list[IsolationForest] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     counts = np.array([count_text(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
     failed = fails_base(counts)
-    if forest is None:
+    if forests is None:
         return counts, failed, ~failed, np.zeros(len(counts))
-    length = forest.path_length(features(counts))
-    return counts, failed, ~failed & (length >= forest.limit), length
+    lengths = path_lengths(forests, features(counts))
+    return counts, failed, ~failed & (lengths >= [f.limit for f in forests]).all(axis=1), lengths.min(axis=1)
 
 
-def judge(docs: DataFrame, forest: IsolationForest | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: key, COUNTS, base_failed, kept and path_length.
+def judge(docs: DataFrame, forests: list[IsolationForest] | None, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: key, COUNTS, base_failed, kept and path_length, the shortest of all forests.
 
     A null or empty text has no words and fails. Repeated rows are judged alike; other
-    columns are left out. Without a forest, only the fixed limits count.
+    columns are left out. Without forests, only the fixed limits count.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, failed, kept, length = _judged(batch.column(1).to_pylist(), forest)
+            counts, failed, kept, length = _judged(batch.column(1).to_pylist(), forests)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, chain(counts.T, (failed, kept, length)))], names=["key", *COUNTS, "base_failed", "kept", "path_length"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -220,19 +228,19 @@ def judge(docs: DataFrame, forest: IsolationForest | None, key: str = "doc_id",
     return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
-def keep_good(docs: DataFrame, forest: IsolationForest | None, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, forests: list[IsolationForest] | None, text: str = "text") -> DataFrame:
     """The rows that the rules keep, with all their columns."""
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_judged(batch.column(at).to_pylist(), forest)[2]))
+            yield batch.filter(pa.array(_judged(batch.column(at).to_pylist(), forests)[2]))
 
     return docs.mapInArrow(run, docs.schema)
 
 
-def fitted(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> IsolationForest | None:
-    """The forest for these documents and quality labels (columns doc_id and quality, 1 for good)."""
+def fitted(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> list[IsolationForest] | None:
+    """The forests for these documents and quality labels (columns doc_id and quality, 1 for good)."""
     return fit(*labelled_counts(docs, labels, key, text))
 
 
