@@ -171,6 +171,15 @@ def test_texts_in_no_learned_language_are_dropped(spark, data_dir):
     assert kept == {r.doc_id for r in docs.collect() if re.search(r"[^\W\d_]", r.text or "")}
 
 
+def test_training_reads_beyond_a_shared_beginning(spark):
+    """Made-up texts of two languages that begin with the same long notice."""
+    notice = prose(1, 700)
+    own = {"x": lambda i: prose(100 + i, 200)[::-1], "y": lambda i: prose(200 + i, 200).translate(str.maketrans("aeiou", "zqwjh"))}
+    df = spark.createDataFrame([(k, f"{notice} {make(i)}") for k, make in own.items() for i in range(20)], "lang string, text string")
+    trees = language.train(df)
+    assert language.predict([own["x"](50), own["y"](50)], trees)[0] == ["x", "y"]
+
+
 def test_code_length_is_the_sum_over_bytes():
     trees = language.ContextTrees({"a": [b"abcabcabd" * 5], "b": [b"xyzzy abc" * 5]})
     text = b"abcabq xyz\xff abd"

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import tables
 
-#: Training texts of each language, at most, and bytes read of each.
-TEXTS_PER_LANGUAGE, BYTES_PER_TEXT = 300, 4_000
+#: Training texts of each language, at most.
+TEXTS_PER_LANGUAGE = 300
 UNDETERMINED = "und"
 #: Share of labelled texts that may need more bits a byte than the upper end of known texts.
 OUTLIERS = 0.01
@@ -198,9 +198,9 @@ def predict(texts: list[str | None], trees: ContextTrees) -> tuple[list[str], np
 
 
 def train(docs: DataFrame, language: str = "lang", text: str = "text") -> ContextTrees:
-    """Trees from the start of up to TEXTS_PER_LANGUAGE texts of each language, chosen by a hash."""
+    """Trees from up to TEXTS_PER_LANGUAGE whole texts of each language, chosen by a hash."""
     rows = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).where("language is not null and text is not null")
-    rows = rows.select("language", F.substring(F.col("text").cast("binary"), 1, BYTES_PER_TEXT).alias("bytes"), F.xxhash64("text").alias("order"))
+    rows = rows.select("language", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("order"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("order", "bytes"))
     samples: dict[str, list[bytes]] = {}
     for row in rows.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).collect():
