@@ -247,6 +247,15 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     assert {int(r.id) for r in warc.look_up(wanted, index).collect()} == {p for p, u, _ in pages if u == "http://h1.org/1"}
 
 
+def test_every_page_is_archived_once(spark, tmp_path):
+    """Also pages without an id whose URL others share, copies, and repeated rows."""
+    pages = [(1, "http://a.org/", "<p>one"), (None, "http://a.org/", "<p>null"), (None, "http://a.org/", "<p>one"), (2, "http://a.org/", "<p>one"), (3, None, None), (3, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = [(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path)).collect()]
+    expected = [(p, len(h or ""), warc.digest((h or "").encode()), 1 if p == 2 else None) for p, _, h in pages]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_main_text_of_unseen_layouts():
     """Layouts that aren't among the labelled ones."""
     model = page_text.trained()

@@ -262,14 +262,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = tables.read(spark, folder, "pages")
     target = run_dir(spark, "archive")
     captures = write_archives(pages, target)
+    # Page ids may be null or repeated, so a capture is found by its place, which no other has.
+    captures = captures.withColumnRenamed("key", "page_id").withColumn("key", F.concat_ws(":", F.substring_index("file", "/", -1), "start"))
     index = write_index(captures, target)
     records = read_records(look_up(captures.select("url", F.col("key").alias("id")), index), payload=False).drop("payload")
     records.write.parquet(f"{target}/records")
     records = spark.read.schema(records.schema).parquet(f"{target}/records")
     # A revisit's payload is that of the response it refers to.
-    originals = records.where("record_type = 'response'").select(F.col("id").alias("first_id"), F.col("payload_bytes").alias("first_bytes")).dropDuplicates(["first_id"])
-    links = captures.select(F.col("key").alias("page_id"), F.col("key").cast("string").alias("id"), "refers_to", F.col("refers_to").cast("string").alias("first_id"))
+    found = captures.select("page_id", F.col("key").alias("id"), "refers_to").join(records, "id")
+    originals = found.where("record_type = 'response' and page_id is not null").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("first_bytes"))
     return (
-        links.dropDuplicates(["page_id"]).join(records, "id").join(originals, "first_id", "left")
+        found.join(originals.dropDuplicates(["refers_to", "payload_digest"]), ["refers_to", "payload_digest"], "left")
         .select("page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
     )
