@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from tests.helpers import messages
+import json
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from tests.helpers import EPOCH, messages
+from tickwise.functions import encode
 from tickwise.operators import decode
 
 # Payloads made up for the test, covering the accepted and rejected shapes.
@@ -24,6 +30,14 @@ CASES = [
     ('[\n {\n  "StockSymbol": "\\u0042\\u0052",\n  "LastTradePrice": 9.81\n }\n]', ("BR", 9.81)),
     ('[{"StockSymbol":" a ","LastTradePrice":-0.5}]', (" a ", -0.5)),
     ('[{"StockSymbol":"A","LastTr', "not_json"),
+    ('{"StockSymbol":"A","LastTradePrice":1}] trailing', "not_json"),
+    ('{"StockSymbol":"A","LastTradePrice":1},{"StockSymbol":"B","LastTradePrice":1}', "not_json"),
+    ('{"StockSymbol":"A","LastTradePrice":1} {}', "not_json"),
+    ('[{"StockSymbol":"A","LastTradePrice":1,"LastTradePrice":2}]', ("A", 2.0)),
+    ('[{"stocksymbol":"A","LastTradePrice":1}]', "no_symbol"),
+    ("[5]", "no_symbol"),
+    ("[[]]", "no_symbol"),
+    (" [ ] ", "empty_array"),
     ("<html><body>Service Unavailable</body></html>", "not_json"),
 ]
 
@@ -56,3 +70,26 @@ def test_old_producer_time_is_repaired(spark):
     ts = decode.decode_ticks(msgs).collect()[0]["ts"]
     # 1,772,633.755 "milliseconds" were 1,772,633,755 seconds
     assert ts == dt.datetime(2026, 3, 4, 14, 15, 55)
+
+
+def test_quotes_need_a_body_that_is_json(spark):
+    from tickwise.operators.quotes import ingest_quotes
+
+    # Bodies made up for the test.
+    bodies = [
+        '{"quote":{"latestPrice":1.5}}', '{"quote":{"latestPrice":1,"latestPrice":2}}', '{"quote":{"latestPrice":1}} trailing',
+        '{"quote":{"latestPrice":1}}]', '{"quote":{"latestPrice":"1"}}', '{"quote":null}', "Not found", None,
+    ]
+    rows = [(i, "A", EPOCH, 200, body) for i, body in enumerate(bodies)]
+    found = ingest_quotes(spark.createDataFrame(rows, "request_id long, symbol string, requested_at timestamp, status int, body string"))
+    assert {r.seq: r.price for r in found.collect()} == {0: 1.5, 1: 2.0}
+
+
+def test_prices_of_any_size_are_written_whole(spark):
+    prices = [1.9, -1.9, 0.0, 1e15, 99999999999999999.0, 1e38, 1.2345e39, -3e200, 1.7976931348623157e308]
+    points = spark.createDataFrame([('S"', EPOCH, p) for p in prices], "symbol string, ts timestamp, price double")
+    value = encode.tick_value(F.col("symbol"), F.col("price"), F.col("ts"))
+    for r in points.select("price", value.alias("value")).collect():
+        message = json.loads(r["value"])[0]
+        assert message.pop("LastTradePrice") == int(Decimal(repr(r["price"])))
+        assert message == {"StockSymbol": 'S"', "LastTradeDateTime": "2026-03-02T00:00Z"}

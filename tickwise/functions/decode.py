@@ -17,6 +17,10 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # in January 1970; anything before this instant is repaired by a factor of 1000.
 REPAIR_BEFORE = "2000-01-01 00:00:00"
 
+# Stands after a payload while it is parsed.
+END_MARK = "end of payload"
+TICK_FIELDS = "struct<StockSymbol: string, LastTradePrice: string>"
+
 REJECT_REASONS = ("not_json", "empty_array", "no_symbol", "bad_price")
 
 
@@ -34,37 +38,48 @@ def repaired_time(timestamp: Column) -> Column:
     ).otherwise(timestamp)
 
 
-def parse_tick_value(value: Column) -> Column:
-    """Parsed tick payload in a one-element array, or null when the text is not JSON.
+def parse_json(text: Column) -> Column:
+    """``text`` as a JSON value beside a mark, in one array; null where the text can't be parsed.
 
-    The brackets around the text make anything after the first value an error or a
-    second element, which a parser of single values would overlook.
+    Spark's parser reads one value and overlooks what follows it. The mark is only in its
+    place (see ``is_json``) if the text before it is one value and nothing else.
     """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def is_json(parsed: Column) -> Column:
+    """Whether the text behind a result of ``parse_json`` is one JSON value."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == END_MARK, F.lit(False))
+
+
+def parse_tick_value(value: Column) -> Column:
+    """A tick payload that starts like an array or object, as ``parse_json`` gives it."""
     text = value.cast("string")
-    return F.when(text.rlike(r"^[ \t\r\n]*[\[{]"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.when(text.rlike(r"^[ \t\r\n]*[\[{]"), parse_json(text))
 
 
-def tick_fields(parsed: Column) -> dict[str, Column]:
-    """symbol, price and reject reason from a parsed tick payload.
+def tick_message(parsed: Column) -> Column:
+    """What counts of a parsed payload: whether it is JSON, and the fields of the message.
 
-    The first array element is the message; later elements are ignored. The reason
-    is the first that applies of not_json, empty_array, no_symbol and bad_price;
-    it is null for an accepted message.
+    The first element of an array is the message, or else a bare object.
     """
-    messages = F.try_variant_get(parsed, "$[0]", "array<variant>")  # null for a bare object
+    first, itself = (F.try_variant_get(parsed, path, TICK_FIELDS) for path in ("$[0][0]", "$[0]"))
+    return F.struct(is_json(parsed).alias("json"), F.coalesce(first, itself).alias("fields"))
 
-    def field(name: str) -> Column:
-        of_array = F.try_variant_get(parsed, f"$[0][0].{name}", "string")
-        return F.when(messages.isNotNull(), of_array).otherwise(F.try_variant_get(parsed, f"$[0].{name}", "string"))
 
-    symbol, price_text = field("StockSymbol"), field("LastTradePrice")
-    single = F.coalesce(F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1, F.lit(False))
+def tick_fields(message: Column, value: Column) -> dict[str, Column]:
+    """symbol, price and reject reason from a ``tick_message`` and its payload.
+
+    The reason is the first that applies of not_json, empty_array, no_symbol and
+    bad_price; it is null for an accepted message.
+    """
+    fields = message["fields"]
+    symbol, price_text = fields["StockSymbol"], fields["LastTradePrice"]
     numeric = F.coalesce(price_text.rlike(NUMBER_TEXT), F.lit(False))
     reason = (
-        F.when(~single, F.lit("not_json"))
-        .when(messages.isNotNull() & (F.size(messages) == 0), F.lit("empty_array"))
+        F.when(~message["json"], F.lit("not_json"))
+        .when(symbol.isNull() & value.cast("string").rlike(r"^[ \t\r\n]*\[[ \t\r\n]*\]"), F.lit("empty_array"))
         .when(symbol.isNull(), F.lit("no_symbol"))
         .when(~numeric, F.lit("bad_price"))
     )
-    price = F.when(numeric, price_text.cast("double"))
-    return {"symbol": symbol, "price": price, "reason": reason}
+    return {"symbol": symbol, "price": F.when(numeric, price_text.cast("double")), "reason": reason}

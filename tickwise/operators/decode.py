@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions import decode as D
+from tickwise.session import allow_repeated_names
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def _parse_once(messages: DataFrame, parsed, *keep: str) -> DataFrame:
     """Attach column ``_parsed`` computed by exactly one evaluation of ``parsed``."""
+    allow_repeated_names(messages.sparkSession)
     return messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
 
 
@@ -32,7 +34,8 @@ def classify_ticks(messages: DataFrame) -> DataFrame:
         D.parse_tick_value(F.col("value")),
         "topic", "partition", "offset", "timestamp", "value",
     )
-    fields = D.tick_fields(F.col("_parsed"))
+    parsed = _parse_once(parsed, D.tick_message(F.col("_parsed")), "topic", "partition", "offset", "timestamp", "value")
+    fields = D.tick_fields(F.col("_parsed"), F.col("value"))
     return parsed.select(
         "topic", "partition", "offset",
         D.repaired_time(F.col("timestamp")).alias("ts"),

@@ -24,6 +24,11 @@ def prepare_session(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Parse JSON objects that have a name twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
