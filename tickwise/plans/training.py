@@ -131,6 +131,21 @@ def svm_fit(spark: SparkSession, base_dir: str, c: float = 8.0, gamma: float = 2
     return _fitted_scores(examples, model)
 
 
+def walk_forward_evaluation(
+    spark: SparkSession, base_dir: str, c: float = 8.0, gamma: float = 0.125, end_day: str = DEFAULT_END_DAY
+) -> DataFrame:
+    """How well the classifier predicts each day's bars when it has only seen earlier days.
+
+    A plain accuracy over the training examples flatters a model, since neighbouring bars
+    share most of their frames. Columns: day, train_examples, test_examples, up_share
+    (share of the day's examples that went up) and accuracy.
+    """
+    from tickwise.operators import svm_fit as fitting
+
+    examples = features.training_set(bar_history(spark, base_dir, end_day), with_label_day=True)
+    return fitting.walk_forward(examples, c, gamma)
+
+
 def saved_models(spark: SparkSession) -> str:
     """The folder where the trainer saves models, each under its name."""
     return os.path.join(shared_dir(spark), "models")
