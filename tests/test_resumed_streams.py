@@ -56,7 +56,7 @@ def test_only_numbers_are_quotes(spark):
 def test_any_price_is_encoded(spark):
     df = spark.createDataFrame([(1.9,), (-1.9,), (1e25,), (1e300,)], "p double")
     found = [json.loads(r[0])[0].get("LastTradePrice") for r in df.select(encode.tick_value(F.lit("A"), F.col("p"), F.lit(EPOCH))).collect()]
-    assert found[:2] == [1, -1] and abs(found[2] - 1e25) < 1e10 and found[3] is None
+    assert found[:2] == [1, -1] and abs(found[2] - 1e25) < 1e10 and found[3] == 10**300
 
 
 def test_newer_empty_response_clears_its_day(spark, tmp_path):

@@ -79,8 +79,12 @@ def window_summaries(
     """
     size_us = micros(size)
     slide_us = micros(slide) if slide is not None else size_us
+    return merge_panes(pane_summaries(ticks, math.gcd(size_us, slide_us), ordered=ordered, distinct_by=distinct_by), size_us, slide_us)
+
+
+def merge_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+    """Window summaries from the summaries of panes as long as gcd(size, slide)."""
     pane_us = math.gcd(size_us, slide_us)
-    panes = pane_summaries(ticks, pane_us, ordered=ordered, distinct_by=distinct_by)
     if pane_us == size_us and slide_us == size_us:
         merged = panes.withColumnRenamed("pane", "_start")
     else:
@@ -110,7 +114,7 @@ def window_summaries(
     )
 
 
-def _stats_columns(with_trend: bool) -> list[Column]:
+def stats_columns(with_trend: bool) -> list[Column]:
     cols = [
         "symbol", "window_start", "window_end", "n",
         (F.col("s") / F.col("n")).alias("average"),
@@ -131,7 +135,7 @@ def batch_stats(
     Columns: symbol, window_start, window_end, n, average, variance.
     """
     s = window_summaries(ticks, size, None, ordered=False, distinct_by=distinct_by)
-    return s.select(*_stats_columns(False))
+    return s.select(*stats_columns(False))
 
 
 def window_stats(
@@ -146,7 +150,7 @@ def window_stats(
     Columns: symbol, window_start, window_end, n, average, variance[, trend].
     """
     s = window_summaries(ticks, size, slide, ordered=with_trend, distinct_by=distinct_by)
-    return s.select(*_stats_columns(with_trend))
+    return s.select(*stats_columns(with_trend))
 
 
 def window_trend(
@@ -251,7 +255,7 @@ def late_windows(
     """Per symbol and window: its ticks that arrived ``delay`` after its end, or later.
 
     ``ticks`` have their arrival time in ``arrived_at``. Only late ticks are shuffled.
-    Columns: symbol, window_start, window_end, late, late_sum (of prices), late_min_ts,
+    Columns: symbol, window_start, window_end, late, late_min_ts,
     late_max_ts, last_arrival.
     """
     size_us = micros(size)
@@ -265,7 +269,6 @@ def late_windows(
     )
     return late.groupBy("symbol", "_start").agg(
         F.count(F.lit(1)).alias("late"),
-        F.sum("price").alias("late_sum"),
         F.min("ts").alias("late_min_ts"),
         F.max("ts").alias("late_max_ts"),
         F.max("arrived_at").alias("last_arrival"),
@@ -273,10 +276,26 @@ def late_windows(
         "symbol",
         F.timestamp_micros("_start").alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
-        "late", "late_sum", "late_min_ts", "late_max_ts", "last_arrival",
+        "late", "late_min_ts", "late_max_ts", "last_arrival",
     )
 
 
+def _punctual_average(ticks: DataFrame, late: DataFrame, size: int | str, slide: int | str) -> DataFrame:
+    """Mean price of the ticks that arrived before a window's end, for windows with late ones.
+
+    They are summed by themselves: taking late prices off a total loses what is small
+    beside them. Columns: symbol, window_start, first_average.
+    """
+    size_us, slide_us = micros(size), micros(slide)
+    us = F.unix_micros("ts")
+    earliest = us - F.lit(size_us - 1)
+    first, last = earliest + F.pmod(-earliest, F.lit(slide_us)), _floor_to(us, slide_us)
+    starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))).alias("_start")
+    punctual = ticks.select("symbol", "price", "arrived_at", starts).where(F.unix_micros("arrived_at") < F.col("_start") + F.lit(size_us))
+    punctual = punctual.select("symbol", F.timestamp_micros("_start").alias("window_start"), "price")
+    return punctual.join(late.select("symbol", "window_start"), ["symbol", "window_start"], "left_semi").groupBy("symbol", "window_start").agg(F.avg("price").alias("first_average"))
+
+
 def window_corrections(ticks: DataFrame, size: int | str = "30 seconds", slide: int | str = "10 seconds") -> DataFrame:
     """Windows that got ticks after their end: what was known then, and what is right now.
 
@@ -284,62 +303,35 @@ def window_corrections(ticks: DataFrame, size: int | str = "30 seconds", slide:
     Columns: symbol, window_start, window_end, first_n, first_average (null if nothing had
     arrived by the window's end), n, average, variance, trend, corrected_at.
     """
-    late = late_windows(ticks, size, slide).select("symbol", "window_start", "late", "late_sum", "last_arrival")
+    late = late_windows(ticks, size, slide).select("symbol", "window_start", "late", "last_arrival")
     first_n = F.col("n") - F.col("late")
-    return window_summaries(ticks, size, slide).join(late, ["symbol", "window_start"]).select(
+    return window_summaries(ticks, size, slide).join(late, ["symbol", "window_start"]).join(
+        _punctual_average(ticks, late, size, slide), ["symbol", "window_start"], "left"
+    ).select(
         "symbol", "window_start", "window_end",
         first_n.alias("first_n"),
-        F.when(first_n > 0, (F.col("s") - F.col("late_sum")) / first_n).alias("first_average"),
-        *_stats_columns(True)[3:],
+        "first_average",
+        *stats_columns(True)[3:],
         F.col("last_arrival").alias("corrected_at"),
     )
 
 
-def streaming_window_stats(
-    ticks: DataFrame,
-    size: int | str,
-    slide: int | str | None = None,
-    delay: str = "4 hours",
-    with_trend: bool = True,
-) -> DataFrame:
-    """Window statistics of a tick stream, kept in the state store per (symbol, window).
-
-    The watermark (``delay`` behind the newest tick time) bounds the state and
-    decides which late ticks are dropped. Streams cannot number rows, so the trend
-    comes from the window's prices kept in tick order (sorted collected list; its
-    size is bounded by the ticks of one symbol in one window). Copies of a message
-    are dropped in each window. Columns as ``window_stats`` (with trend), and newest: the
-    window's newest tick time.
+def streaming_panes(ticks: DataFrame, pane: int | str, delay: int | str) -> DataFrame:
+    """Pane summaries of a tick stream, from one stateful aggregation.
+
+    The watermark (``delay`` behind the newest tick time) bounds the state and decides which
+    late ticks are dropped. Streams cannot number rows, so a pane's ticks are held as a
+    set, each once and copies of a message not again, and sorted into tick order.
+    Columns as ``pane_summaries``, and newest: the pane's newest tick time, in epoch micros.
     """
-    size_s = f"{micros(size)} microseconds"
-    slide_s = f"{micros(slide)} microseconds" if slide is not None else size_s
-    # Windows first: a tick is late only for windows that have closed.
-    t = ticks.withWatermark("ts", delay).withColumn("w", F.window("ts", size_s, slide_s))
-    # The window alone is the event time from here on; a stream may have only one.
-    t = t.withColumn("ts", F.timestamp_micros(F.unix_micros("ts"))).dropDuplicates(["w", "topic", "partition", "offset"])
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.avg("price").alias("average"),
-        F.var_pop("price").alias("variance"),
-        F.max("ts").alias("newest"),
-    ]
-    if with_trend:
-        aggs.append(F.sort_array(F.collect_list(F.struct("ts", "partition", "offset", "price"))).alias("_pts"))
-    g = t.groupBy("w", "symbol").agg(*aggs)
-    cols = [
-        "symbol",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "n", "average", "variance", "newest",
-    ]
-    if with_trend:
-        n = F.col("n")
-        centred = F.transform(
-            "_pts",
-            lambda e, i: (i.cast("double") - (n - F.lit(1)) / F.lit(2.0)) * (e["price"] - F.col("average")),
-        )
-        c = F.aggregate(centred, F.lit(0.0), lambda a, b: a + b)
-        prices = F.transform("_pts", lambda e: e["price"])
-        lo, hi = F.array_min(prices), F.array_max(prices)
-        cols.append(M.trend(n, F.col("variance") * n, c, lo, hi).alias("trend"))
-    return g.select(*cols)
+    t = ticks.withWatermark("ts", f"{micros(delay)} microseconds").withColumn("w", F.window("ts", f"{micros(pane)} microseconds"))
+    tick = F.struct(F.unix_micros("ts").alias("ts"), "partition", "offset", "price")
+    g = t.groupBy("w", "symbol").agg(F.sort_array(F.collect_set(tick)).alias("ticks"))
+    g = g.select("symbol", F.unix_micros("w.start").alias("pane"), F.col("ticks.price").alias("p"), F.get("ticks", F.size("ticks") - 1)["ts"].alias("newest"))
+    g = g.withColumns({"n": F.size("p").cast("long"), "s": F.aggregate("p", F.lit(0.0), lambda a, b: a + b)}).withColumn("mean", F.col("s") / F.col("n"))
+    off = F.transform("p", lambda x, i: F.struct((x - F.col("mean")).alias("d"), (i - (F.col("n") - 1) / F.lit(2.0)).alias("i")))
+    m2 = F.aggregate("off", F.lit(0.0), lambda a, x: a + x["d"] * x["d"])
+    c = F.aggregate("off", F.lit(0.0), lambda a, x: a + x["d"] * x["i"])
+    return g.withColumn("off", off).select(
+        "symbol", "pane", "n", "s", "mean", m2.alias("m2"), c.alias("c"), F.array_min("p").alias("lo"), F.array_max("p").alias("hi"), "newest"
+    )
