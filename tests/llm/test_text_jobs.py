@@ -276,3 +276,61 @@ def test_text_after_an_empty_drawing_stays():
     drawings = ["<svg class='icon' />", "<svg/>", '<svg alt="a > b"/>', "<MATH />", "<svg><path d='M0'/></svg>", '<svg alt="/>">no text</svg>']
     expected = "Title of it First part of a sentence. The second part comes after it."
     assert page_text.trained().extract([page.format(d) for d in drawings]) == [expected] * len(drawings)
+
+
+@pytest.mark.parametrize("layout", [
+    '<div id="mw-content-text" class="mw-body-content">{}</div>',
+    "<header>Town news</header>{}<footer>All rights reserved</footer>",
+    "{}",
+    "<nav><a href=/>Home</a> <a href=/b>About</a></nav>{}<div class='comments'><p>Nice text, thanks for it</p></div>",
+    '<div class="zq-top"><a href=/>Home</a></div><div class="zq-grid"><div class="zq-cell">{}</div></div><div class="zq-end"><a href=/x>Imprint</a></div>',
+    "<table><tr><td><a href=/>Home</a></td><td>{}</td></tr></table>",
+    '<div id="post-4711" class="hentry type-post">{}<div class="share"><a href=/s>Share</a></div></div><div class="widget-area sidebar"><p>About the author of this page</p></div>',
+])
+def test_plain_layouts_keep_their_text(layout):
+    """Articles without a telling element or name around them; none of these layouts is a labelled one."""
+    said = ["The river in spring", "Water rises when the snow melts in the hills above the town.", "It falls.", "By June the banks are dry again and the boats lie on the sand."]
+    article = f"<h1>{said[0]}</h1>" + "".join(f"<p>{x}</p>" for x in said[1:])
+    assert page_text.trained().extract([f"<html><body>{layout.format(article)}</body></html>"]) == [" ".join(said)]
+
+
+def test_marginals_equal_an_enumeration():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 5, 9):
+        parent = np.array([-1, *(int(rng.integers(0, i)) for i in range(1, n))])
+        depth = np.zeros(n, int)
+        for i in range(1, n):
+            depth[i] = depth[parent[i]] + 1
+        score, pair = rng.normal(size=n), rng.normal(size=(2, 2))
+        chance, joint = np.zeros(n), np.zeros((2, 2))
+        total = 0.0
+        for states in np.ndindex(*[2] * n):
+            state = np.array(states)
+            links = [(state[parent[i]], state[i]) for i in range(1, n)]
+            weight = np.exp(score @ state + sum(pair[x] for x in links))
+            total += weight
+            chance += weight * state
+            for x in links:
+                joint[x] += weight
+        found = page_text.marginals(parent, depth, score, pair)
+        assert np.allclose(found[0], chance / total) and np.allclose(found[1], joint / total)
+
+
+def test_any_text_with_letters_gets_a_language():
+    """Also one in a language that wasn't learned; it is only told apart by how it reads."""
+    samples = {x: [prose(i, 80).replace("a", x).encode() for i in range(12)] for x in "ae"}
+    trees = language.ContextTrees(samples)
+    trees.limit = language.calibrated_limit(samples)
+    names, scores, near = language.predict([prose(50, 60), "\u4e2d\u6587\u5b57\u7b26" * 80, "123 456", None], trees)
+    assert names[0] == "a" and names[1] in "ae" and names[2:] == ["und", "und"]
+    assert near.tolist() == [True, False, False, False] and (scores[2:] == 0).all()
+
+
+def test_buckets_hold_one_length_each(spark, docs, tmp_path):
+    sequences = packing.pack(docs, TOKENIZER).cache()
+    back = packing.bucketed(sequences, f"{tmp_path}/buckets")
+    assert back.dtypes == sequences.dtypes
+    assert sorted(map(tuple, back.select("sequence_id", "length", "tokens").collect())) == sorted(map(tuple, sequences.select("sequence_id", "length", "tokens").collect()))
+    for folder in tmp_path.glob("buckets/length=*"):
+        lengths = {len(r.tokens) // 4 for r in spark.read.parquet(str(folder)).select("tokens").collect()}
+        assert lengths == {int(folder.name.partition("=")[2])}

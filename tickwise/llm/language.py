@@ -178,29 +178,33 @@ def _loaded(trees: ContextTrees) -> tuple[np.ndarray, np.ndarray]:
     return _tables[mark]
 
 
-def predict(texts: list[str | None], trees: ContextTrees) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text.
+def predict(texts: list[str | None], trees: ContextTrees) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language and score of each text, and whether it reads like a text in that language.
 
-    The score is the chance of the language if each is as likely at first. A null text, one
-    without a letter and one in no learned language are undetermined, with score 0; ties go
-    to the first name.
+    The score is the chance of the language if each is as likely at first. A null text and
+    one without a letter are undetermined, with score 0; ties go to the first name. A text
+    in a language that wasn't learned gets the nearest one, but doesn't read like it.
     """
     data = [(t or "").encode() for t in texts]
     lengths = trees.code_lengths(data, *_loaded(trees))
     if not trees.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     best = lengths.argmin(axis=1)
     with np.errstate(under="ignore"):
         score = 1 / np.exp2(np.maximum(lengths.min(axis=1)[:, None] - lengths, -1000)).sum(axis=1)
-    known = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
-    known &= lengths.min(axis=1) <= FREE_BITS + trees.limit * np.array([max(1, len(t)) for t in data])
-    return [trees.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], np.where(known, score, 0.0)
+    letters = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
+    near = letters & (lengths.min(axis=1) <= FREE_BITS + trees.limit * np.array([max(1, len(t)) for t in data]))
+    return [trees.languages[b] if k else UNDETERMINED for b, k in zip(best, letters, strict=True)], np.where(letters, score, 0.0), near
 
 
 def train(docs: DataFrame, language: str = "lang", text: str = "text") -> ContextTrees:
     """Trees from up to TEXTS_PER_LANGUAGE whole texts of each language, chosen by a hash."""
     rows = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).where("language is not null and text is not null")
     rows = rows.select("language", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("order"))
+    # The hashes alone tell how far to read, so few texts move.
+    ranked = rows.select("language", "order").withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("order")))
+    last = ranked.where(F.col("place") <= TEXTS_PER_LANGUAGE).groupBy("language").agg(F.max("order").alias("last"))
+    rows = rows.join(last, "language").where(F.col("order") <= F.col("last"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("order", "bytes"))
     samples: dict[str, list[bytes]] = {}
     for row in rows.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).collect():
@@ -216,7 +220,7 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = predict(batch.column(1).to_pylist(), sent.value)
+            names, scores, _ = predict(batch.column(1).to_pylist(), sent.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], names=["key", "lang_pred", "score"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -225,13 +229,13 @@ def identify(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: st
 
 
 def keep_known(docs: DataFrame, trees: ContextTrees, least: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows whose language is determined with a score of at least ``least``, with all their columns."""
+    """The rows that read like a learned language, with a score of at least ``least``, and all their columns."""
     at, sent = docs.columns.index(text), docs.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = predict(batch.column(at).to_pylist(), sent.value)
-            yield batch.filter(pa.array([n != UNDETERMINED and s >= least for n, s in zip(names, scores, strict=True)], pa.bool_()))
+            _, scores, near = predict(batch.column(at).to_pylist(), sent.value)
+            yield batch.filter(pa.array(near & (scores >= least)))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -185,9 +185,18 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def build_lexicon(docs: DataFrame, tokenizer: str, text: str = "text", size: int = LEXICON_WORDS) -> str:
     """Compile the ``size`` most frequent words of all texts; returns the name by which workers find the file."""
     spark = docs.sparkSession
-    top = word_counts(docs, text).orderBy(F.desc("n"), "word").limit(size).collect()
-    vocabulary = bpe.load(tokenizer)
     folder = run_dir(spark, "lexicon")
+    word_counts(docs, text).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    # The power of two that enough words reach leaves little to sort; the driver gets the top words alone.
+    power, seen, least = F.floor(F.log2("n")).alias("power"), 0, 0
+    for row in counts.groupBy(power).count().orderBy(F.desc("power")).collect():
+        seen, least = seen + row["count"], row["power"]
+        if seen >= size:
+            break
+    counts.where(F.col("n") >= 2**least).orderBy(F.desc("n"), "word").limit(size).write.parquet(f"{folder}/top")
+    top = spark.read.parquet(f"{folder}/top").collect()
+    vocabulary = bpe.load(tokenizer)
     name = f"{folder.rpartition('/')[2]}.bin"
     Lexicon.compile({r.word: vocabulary.merge(r.word) for r in top}).save(f"{folder}/{name}")
     spark.sparkContext.addFile(f"{folder}/{name}")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import bpe, tables
+from tickwise.session import run_dir
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
@@ -70,17 +71,22 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     )
 
 
-def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write the sequences with one folder for each length."""
+def bucketed(sequences: DataFrame, path: str) -> DataFrame:
+    """Write the sequences with one folder for each length, and read them back.
+
+    A trainer that reads one folder gets batches of equal shape.
+    """
+    kept = sequences.columns
     sequences.write.partitionBy("length").parquet(path)
+    schema = sequences.schema
+    return sequences.sparkSession.read.schema(schema).parquet(path).select(*(F.col(c).cast(schema[c].dataType).alias(c) for c in kept))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its ids."""
     docs = tables.read(spark, folder, "documents")
-    return pack(docs, tokenizer or default_tokenizer()).select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    sequences = bucketed(pack(docs, tokenizer or default_tokenizer()), f"{run_dir(spark, 'packing')}/sequences")
+    return sequences.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:

@@ -245,21 +245,27 @@ class ContentModel:
 
 
 def labelled_page(html: str) -> tuple[Page, np.ndarray]:
-    """A page and its nodes' labels, from the nearest ``data-main`` mark at or above each node."""
+    """A page and its nodes' labels, from the nearest ``data-main`` mark at or above each node, or on the body."""
     page = Page(html)
-    labels = np.zeros(len(page.parent))
+    labels = np.full(len(page.parent), float(bool(re.search(r'<body data-main="yes"', html))))
     for i, (_, attributes) in enumerate(page.kind):
         mark = re.search(r'data-main="(yes|no)"', attributes)
-        labels[i] = mark[1] == "yes" if mark else labels[page.parent[i]] if i else 0
+        labels[i] = mark[1] == "yes" if mark else labels[page.parent[i]] if i else labels[0]
     page.kind = [(tag, re.sub(r'\s*data-main="\w+"', "", a)) for tag, a in page.kind]
     return page, labels
 
 
 def trained(source: str | None = None) -> ContentModel:
-    """The model fitted to labelled layouts: those of the library, or ``source`` in the same form."""
+    """The model fitted to labelled layouts: those of the library, or ``source`` in the same form.
+
+    Each layout is learned a second time with the names taken off its main elements, since
+    the pages of the web name theirs in more ways than any list has.
+    """
     text = source or resources.files("tickwise.llm").joinpath("labelled_pages.html").read_text(encoding="utf-8")
     filled = re.sub(r"\{(\d+)\}", lambda m: " ".join(["words"] * int(m[1])), text)
-    pages, labels = zip(*(labelled_page(p) for p in filled.split("<!-- page -->")[1:]), strict=True)
+    layouts = filled.split("<!-- page -->")[1:]
+    layouts += [re.sub(r'<(\w+) [^>]*data-main="yes">', r'<\1 data-main="yes">', p) for p in layouts]
+    pages, labels = zip(*map(labelled_page, layouts), strict=True)
     return ContentModel.fit(list(pages), list(labels))
 
 
