@@ -204,7 +204,8 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text") -> Contex
     # The hashes alone tell how far to read, so few texts move.
     ranked = rows.select("language", "order").withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("order")))
     last = ranked.where(F.col("place") <= TEXTS_PER_LANGUAGE).groupBy("language").agg(F.max("order").alias("last"))
-    rows = rows.join(last, "language").where(F.col("order") <= F.col("last"))
+    # One row for each language, whose texts all come to the driver below.
+    rows = rows.join(F.broadcast(last), "language").where(F.col("order") <= F.col("last"))
     place = F.row_number().over(Window.partitionBy("language").orderBy("order", "bytes"))
     samples: dict[str, list[bytes]] = {}
     for row in rows.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).collect():
