@@ -68,6 +68,15 @@ def test_newer_empty_response_clears_its_day(spark, tmp_path):
         assert bars.read_bar_table(spark, path).count() == left
 
 
+def test_bars_without_a_minute_keep_it_null(spark, tmp_path):
+    body = json.dumps([{"date": "20260302", "average": 2.0}, {"date": "20260302", "minute": "09:31", "average": 3.0}])
+    responses = spark.createDataFrame([(1, "A", dt.date(2026, 3, 2), at(1), 200, body)], schemas.BAR_RESPONSES)
+    for _ in range(2):
+        bars.refresh_bar_table(spark, responses, f"{tmp_path}/bars")
+        found = bars.read_bar_table(spark, f"{tmp_path}/bars").select("minute", "average").collect()
+        assert {(r.minute, r.average) for r in found} == {(None, 2.0), ("09:31", 3.0)}
+
+
 def test_ticks_of_open_windows_count(spark, tmp_path):
     data = messages(spark, [tick("A", 1), tick("A", 2), tick("A", 3), tick("A", 4)], start=1, step=9)
     for part in (data.where("offset in (0, 3)"), data.where("offset in (1, 2, 3)")):
@@ -113,7 +122,7 @@ def test_streams_go_on_in_their_folder(spark, tmp_path):
 
 def test_bars_take_late_ticks(spark, tmp_path):
     path, all_ticks = f"{tmp_path}/bars", ticks(spark, [("A", 5, 2), ("A", 70, 3), ("A", 1, 7), ("B", 2, 1)])
-    for part, n_rows in (("offset < 2", 2), ("offset < 2", 2), ("true", 4), ("true", 4)):
+    for part, n_rows in (("offset < 2", 2), ("offset < 2", 2), ("true", 3), ("true", 3)):
         bars.update_tick_bars(spark, all_ticks.where(part), path)
         assert spark.read.parquet(path).count() == n_rows
     found = bars.read_tick_bars(spark, path)

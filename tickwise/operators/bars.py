@@ -74,16 +74,15 @@ BAR_TABLE = T.StructType(
         T.StructField("volume", T.LongType()),
         T.StructField("request_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampType()),
+        # True on the one row that remembers the response of a day without bars.
+        T.StructField("empty", T.BooleanType()),
         T.StructField("day", T.DateType()),
     ]
 )
 BAR_TABLE_COLUMNS = [
-    "symbol", "day", "minute", "average", "high", "low", "volume", "request_id", "fetched_at",
+    "symbol", "day", "minute", "average", "high", "low", "volume", "request_id", "fetched_at", "empty",
 ]
 
-#: Minute of the one row that remembers the response of a day without bars.
-EMPTY_DAY = ""
-
 
 def _read(spark, path: str) -> DataFrame:
     return spark.read.schema(BAR_TABLE).parquet(path).select(*BAR_TABLE_COLUMNS)
@@ -91,7 +90,7 @@ def _read(spark, path: str) -> DataFrame:
 
 def read_bar_table(spark, path: str) -> DataFrame:
     """The minute-bar table: symbol, day, minute, average, high, low, volume, request_id."""
-    return _read(spark, path).where(F.col("minute") != EMPTY_DAY).select(
+    return _read(spark, path).where(~F.col("empty")).select(
         "symbol", "day", "minute", "average", "high", "low", "volume", "request_id"
     )
 
@@ -107,8 +106,8 @@ def refresh_bar_table(spark, responses: DataFrame, path: str) -> None:
     changes nothing.
     """
     latest = latest_responses(responses)
-    empty = latest.where(F.size("bars") == 0).select("symbol", "day", "request_id", "fetched_at", F.lit(EMPTY_DAY).alias("minute"))
-    bars = bar_rows(latest).select(*BAR_TABLE_COLUMNS).withColumn("minute", F.coalesce("minute", F.lit("unknown")))
+    empty = latest.where(F.size("bars") == 0).select("symbol", "day", "request_id", "fetched_at", F.lit(True).alias("empty"))
+    bars = bar_rows(latest).withColumn("empty", F.lit(False)).select(*BAR_TABLE_COLUMNS)
     incoming = bars.unionByName(empty, allowMissingColumns=True)
     if not path_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy("day").parquet(path)
@@ -129,15 +128,18 @@ def refresh_bar_table(spark, responses: DataFrame, path: str) -> None:
         .join(changed, ["symbol", "day"], "left_anti")
         .unionByName(incoming.join(changed, ["symbol", "day"], "left_semi"))
     )
-    stage = run_dir(spark, "bar-refresh")
-    merged.write.mode("overwrite").partitionBy("day").parquet(stage)
-    staged = _read(spark, stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    _replace_days(merged, path)
+
+
+def _replace_days(rows: DataFrame, path: str) -> None:
+    """Put ``rows`` in place of the days that they belong to in the table at ``path``.
+
+    They may come from that table, so they are staged in the shared folder first.
+    """
+    spark, stage = rows.sparkSession, run_dir(rows.sparkSession, "changed-days")
+    rows.write.partitionBy("day").parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 TICK_BARS = (
@@ -169,16 +171,21 @@ def tick_bars(ticks: DataFrame) -> DataFrame:
 
 
 def read_tick_bars(spark, path: str) -> DataFrame:
-    """The bars at ``path``. Ticks only ever join a bar, so the row with the most is the newest."""
-    stored = spark.read.schema(TICK_BARS).parquet(path)
-    newest = stored.groupBy(*TICK_BAR_KEY).agg(F.max_by(F.struct(*TICK_BAR_VALUES), "ticks").alias("bar"))
-    return newest.select(*TICK_BAR_KEY, "bar.*")
+    """The bars at ``path``: symbol, day, minute, average, high, low, open, close, ticks."""
+    return spark.read.schema(TICK_BARS).parquet(path).select(*TICK_BAR_KEY, *TICK_BAR_VALUES)
 
 
 def update_tick_bars(spark, ticks: DataFrame, path: str) -> None:
-    """Add the bars that ``ticks`` make new or change to the table at ``path``."""
+    """Bring the table at ``path`` up to date with ``ticks``.
+
+    Only days with a new or changed bar are rewritten; ticks only ever join a bar, so a
+    changed one has another number of them. Bars of minutes without ``ticks`` stay.
+    """
     bars = tick_bars(ticks)
-    if path_exists(spark, path):
-        stored = spark.read.schema(TICK_BARS).parquet(path)
-        bars = bars.join(stored, [*TICK_BAR_KEY, "ticks"], "left_anti")
-    bars.repartitionByRange("day", "symbol").write.mode("append").partitionBy("day").parquet(path)
+    if not path_exists(spark, path):
+        bars.repartitionByRange("day", "symbol").write.partitionBy("day").parquet(path)
+        return
+    stored = read_tick_bars(spark, path)
+    days = bars.join(stored, [*TICK_BAR_KEY, "ticks"], "left_anti").select("day").distinct()
+    others = stored.join(bars, TICK_BAR_KEY, "left_anti")
+    _replace_days(bars.unionByName(others).join(days, "day", "left_semi"), path)
