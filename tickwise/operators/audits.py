@@ -90,3 +90,20 @@ def feed_gaps(intervals: DataFrame, ticks: DataFrame, polls: DataFrame, min_gap:
         ((F.col("_end") - F.col("_start")) / 1e6).alias("seconds"),
         F.coalesce("polls", F.lit(0)).alias("polls"), F.coalesce("failed", F.lit(0)).alias("failed"),
     )
+
+
+def missing_ticks(expected: DataFrame, ticks: DataFrame, within: str = "1500 milliseconds") -> DataFrame:
+    """Rows of ``expected`` (seq, symbol, ts, price) without a tick of their symbol less than
+    ``within`` before or after them.
+
+    Rows and ticks meet on (symbol, a bucket of that length); a row asks for its own bucket
+    and both beside it, so a hot symbol is spread over time.
+    """
+    step = micros(within)
+    at = F.unix_micros("ts")
+    bucket = F.floor(at / step)
+    asked = expected.select("seq", "symbol", at.alias("_asked"), F.explode(F.sequence(bucket - 1, bucket + 1)).alias("_bucket"))
+    there = ticks.select("symbol", at.alias("_at"), bucket.alias("_bucket"))
+    near = F.abs(F.col("_at") - F.col("_asked")) < step
+    found = asked.join(there, ["symbol", "_bucket"]).where(near).select("seq").distinct()
+    return expected.join(found, "seq", "left_anti").select("seq", "symbol", "ts", "price")

@@ -10,10 +10,10 @@ that the next effective remove closes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.sequence import number_within
+from tickwise.operators.sequence import neighbours
 
 ADD, REMOVE = "POST", "DELETE"
 COMMAND_ORDER = ("received_at", "command_id")
@@ -52,26 +52,14 @@ def transitions(commands: DataFrame, bucket: str = "1 day") -> DataFrame:
     """The effective commands: adds that open and removes that close an interval.
 
     Columns: symbol, received_at, command_id, method, k (0-based index of the
-    transition within the symbol). Positions are computed per time bucket, so a
-    symbol with a very long command log is never numbered in a single task.
+    transition within the symbol), next (received_at and command_id of the symbol's next
+    transition, or null). Commands are compared per time bucket, so a symbol with a very
+    long command log is never held by a single task.
     """
-    acc = _accepted(commands)
-    bucket_col = F.date_trunc(_trunc_unit(bucket), F.col("received_at"))
-    numbered = number_within(acc, ["symbol"], COMMAND_ORDER, [bucket_col], "_pos")
-    prev = numbered.select(
-        "symbol",
-        (F.col("_pos") + F.lit(1)).alias("_pos"),
-        F.col("method").alias("_prev"),
-    )
-    eff = (
-        numbered.join(prev, ["symbol", "_pos"], "left")
-        .where(
-            ((F.col("method") == ADD) & (F.coalesce(F.col("_prev"), F.lit(REMOVE)) != ADD))
-            | ((F.col("method") == REMOVE) & (F.col("_prev") == ADD))
-        )
-        .drop("_prev", "_pos")
-    )
-    return number_within(eff, ["symbol"], COMMAND_ORDER, [F.date_trunc(_trunc_unit(bucket), F.col("received_at"))], "k")
+    cut = F.date_trunc(_trunc_unit(bucket), F.col("received_at"))
+    told = neighbours(_accepted(commands), ["symbol"], COMMAND_ORDER, cut, F.col("method"), before="_before")
+    effective = told.where(F.col("method") != F.coalesce("_before", F.lit(REMOVE))).drop("_before")
+    return neighbours(effective, ["symbol"], COMMAND_ORDER, cut, F.struct(*COMMAND_ORDER), after="next", position="k")
 
 
 def _trunc_unit(bucket: str) -> str:
@@ -83,16 +71,11 @@ def watch_intervals(commands: DataFrame) -> DataFrame:
     """Validity intervals per symbol: valid_from (an effective add), valid_to (the
     next effective remove, or null). Columns: symbol, interval_no, valid_from, valid_to.
     """
-    t = transitions(commands)
-    adds = t.where(F.col("method") == ADD)
-    removes = t.where(F.col("method") == REMOVE).select(
-        "symbol", (F.col("k") - F.lit(1)).alias("k"), F.col("received_at").alias("valid_to")
-    )
-    return adds.join(removes, ["symbol", "k"], "left").select(
+    return transitions(commands).where(F.col("method") == ADD).select(
         "symbol",
         (F.floor(F.col("k") / F.lit(2)) + F.lit(1)).cast("int").alias("interval_no"),
         F.col("received_at").alias("valid_from"),
-        "valid_to",
+        F.col("next.received_at").alias("valid_to"),
     )
 
 
@@ -172,14 +155,9 @@ def responses(commands: DataFrame, bucket: str = "1 day") -> DataFrame:
     unit = _trunc_unit(bucket)
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
     cleaned = clean_commands(commands).where(F.col("method").isin(ADD, REMOVE))
-    t = transitions(commands)
-    key = F.struct(F.col("received_at"), F.col("command_id"))
-    adds = t.where(F.col("method") == ADD).select("symbol", "k", key.alias("_from"))
-    removes = t.where(F.col("method") == REMOVE).select(
-        "symbol", (F.col("k") - F.lit(1)).alias("k"), key.alias("_to")
-    )
+    key = F.struct(*COMMAND_ORDER)
+    iv = transitions(commands).where(F.col("method") == ADD).select("symbol", key.alias("_from"), F.col("next").alias("_to"))
     horizon = cleaned.agg(F.max("received_at")).collect()[0][0]
-    iv = adds.join(removes, ["symbol", "k"], "left")
     end = F.coalesce(F.col("_to.received_at"), F.lit(horizon).cast("timestamp"))
     iv = iv.select(
         F.col("symbol").alias("_sym"), "_from", "_to",

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions import encode
-from tickwise.operators import audits, decode, quotes, scoring, stats, svm
+from tickwise.operators import audits, correlation, decode, drift, features, quotes, scoring, stats, svm, trades, watchlist
 from tickwise.plans import ticks as tick_plans
-from tickwise.plans import watch
+from tickwise.plans import training, watch
 from tickwise.session import run_dir
 from tickwise.sources import sinks, tables
 
@@ -75,3 +75,52 @@ def model_backtest_job(
     aligned = scoring.align(windows.drop("said"), tick_plans.ticks(spark, base_dir), horizon).drop("prediction")
     each = aligned.join(windows.select("offset", F.inline("said")), "offset")
     return _stored(scoring.score_models(each), f"{folder}/models")
+
+
+def feature_drift_job(spark: SparkSession, base_dir: str, size: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
+    """How far the features that the stream job gives the classifier are, day by day, from
+    those of its training examples. A growing distance says that a model no longer fits.
+
+    Columns: day, feature (average, variance or trend), windows, training_mean, window_mean and
+    distance, the area between both distributions."""
+    names = dict(zip(features.FEATURES, features.NORMALISED))
+    given = tick_plans.window_features(spark, base_dir, size, slide)
+    counts = drift.value_counts(training.training_set(spark, base_dir), given, names)
+    return drift.distances(_stored(counts, run_dir(spark, "feature-drift")))
+
+
+def signal_trades_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What someone would have gained who followed the published predictions: bought when a
+    symbol's prediction turned to 1, and sold when it turned back to 0.
+
+    Columns: symbol, trade_no, bought_at, buy_price, sold_at, sell_price, gain (a share)."""
+    sent = decode.route_messages(tables.read_table(spark, base_dir, "stat_messages").where(F.col("topic") == schemas.WINDOW_TOPIC))
+    found = trades.follow_predictions(sent, tick_plans.ticks(spark, base_dir))
+    return _stored(found, run_dir(spark, "signal-trades"))
+
+
+def symbol_correlation_job(spark: SparkSession, base_dir: str, end_day: str = training.DEFAULT_END_DAY, days: int = 30) -> DataFrame:
+    """Which symbols move together, by the correlation of their price changes from minute to minute.
+
+    Columns: symbol_a, symbol_b, minutes (in which both changed), correlation."""
+    folder = run_dir(spark, "correlations")
+    changes = _stored(correlation.minute_changes(training.bar_history(spark, base_dir, end_day, days)), f"{folder}/changes")
+    return _stored(correlation.correlations(changes), f"{folder}/pairs")
+
+
+def tick_recovery_job(spark: SparkSession, base_dir: str, topic: str = schemas.TICK_TOPIC) -> DataFrame:
+    """Publish ticks that the tick topic lacks, taken from the stored quote responses.
+
+    A quote of a watched symbol is missing if the topic has no tick of the symbol within half
+    a poll interval of it. Messages go to a folder of ``topic`` with the quote's time; once they have
+    landed, nothing is missing any more. Columns: seq, symbol, ts, price."""
+    sent = watchlist.gate(watch.quote_ingest(spark, base_dir), watch.materialised_intervals(spark, base_dir))
+    lost = audits.missing_ticks(sent, tick_plans.ticks(spark, base_dir))
+    value = encode.tick_value(F.col("symbol"), F.col("price"), F.col("ts"))
+    messages = lost.select(
+        "*", F.col("ts").alias("timestamp"), F.lit(0).alias("timestamp_type"),
+        F.encode("symbol", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
+    )
+    path = os.path.join(run_dir(spark, "tick-recovery"), topic)
+    sinks.write_messages(messages, topic, "parquet", path)
+    return spark.read.parquet(path).select(*lost.columns)
