@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 from tests.helpers import EPOCH, at, messages, ticks
 
 from tickwise import schemas, streaming
 from tickwise.functions import encode
-from tickwise.operators import bars, decode, quotes, stats, svm
+from tickwise.operators import bars, decode, quotes, stats, svm, watchlist
+from tickwise.plans import dashboard
 
 
 def tick(symbol: str, price) -> str:
@@ -120,6 +122,35 @@ def test_streams_go_on_in_their_folder(spark, tmp_path):
     assert rows(chart.select("symbol", "metric", "value", "rank")) == [("B", "price", 1.0, 2), ("B", "price", 2.0, 1)]
 
 
+def test_commands_in_any_order(spark):
+    """Random commands, in batches out of order; what is kept decides like the whole log."""
+    rng = random.Random(2)
+    log = [(i, at(rng.randrange(40)), rng.choice(["POST", "DELETE"]), rng.choice("ABCDEF")) for i in range(90)]
+    schema = "command_id long, received_at timestamp, method string, symbol string"
+    kept: list = []
+    for end in (30, 60, 90):
+        kept = watchlist.deciding_commands(spark.createDataFrame(kept + log[end - 30 : end], schema)).collect()
+        known, short = spark.createDataFrame(log[:end], schema), spark.createDataFrame(kept, schema)
+        assert rows(watchlist.watchlist_state(short)) == rows(watchlist.watchlist_state(known))
+        assert rows(watchlist.last_removals(short)) == rows(watchlist.last_removals(known))
+    assert len(kept) < 60
+
+
+def test_scores_over_several_batches(spark, tmp_path):
+    """Ticks and predictions made up for the test; some come late, and some twice."""
+    rng = random.Random(4)
+    data = messages(spark, [tick(rng.choice("AB"), rng.randrange(1, 9)) for _ in range(120)], start=1, step=1)
+    said = [json.dumps({"symbol": s, "timestamp": at(t).replace(tzinfo=dt.timezone.utc).timestamp(), "average": 1.0, "variance": 0.0, "trend": 0.0, "prediction": str(t % 2)}) for t in range(5, 115, 3) for s in "AB"]
+    sent = messages(spark, said, topic="window-stock-price", start=5, step=1.5)
+    for k in range(4):
+        data.where(f"offset between {30 * k - 4} and {30 * k + 29}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/tick_messages.parquet")
+        sent.where(f"offset between {18 * k} and {18 * k + 19}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/stat_messages.parquet")
+        found = streaming.stream_prediction_score(spark, str(tmp_path), 3, "20 seconds", f"{tmp_path}/out")
+    assert rows(found) == rows(dashboard.prediction_score(spark, str(tmp_path), 3))
+    held = spark.read.parquet(f"{tmp_path}/out/events/batch_id=3")
+    assert held.count() < 60
+
+
 def test_bars_take_late_ticks(spark, tmp_path):
     path, all_ticks = f"{tmp_path}/bars", ticks(spark, [("A", 5, 2), ("A", 70, 3), ("A", 1, 7), ("B", 2, 1)])
     for part, n_rows in (("offset < 2", 2), ("offset < 2", 2), ("true", 3), ("true", 3)):

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.functions.encode import epoch_seconds
 
-METRICS = ("price", "average", "variance", "window_average", "window_variance", "trend")
+#: Each metric, and the topic whose messages carry it.
+METRICS = {
+    "price": schemas.TICK_TOPIC,
+    "average": schemas.BATCH_TOPIC,
+    "variance": schemas.BATCH_TOPIC,
+    "window_average": schemas.WINDOW_TOPIC,
+    "window_variance": schemas.WINDOW_TOPIC,
+    "trend": schemas.WINDOW_TOPIC,
+}
 POINT_COLUMNS = ["symbol", "metric", "ts", "topic", "partition", "offset", "value"]
 POINT_ORDER = ("ts", "topic", "partition", "offset")
 
@@ -76,6 +84,16 @@ def tail(series: DataFrame, n: int = 100) -> DataFrame:
     return ranked.where(F.col("rank") <= F.lit(n)).withColumn("rank", F.col("rank").cast("int"))
 
 
+def distinct_tail(series: DataFrame, n: int = 100) -> DataFrame:
+    """``tail`` of points that may be repeated, each counted once.
+
+    Copies of a point have the same rank, and each map task forwards only its own points
+    of the ``n`` newest ranks."""
+    w = Window.partitionBy("symbol", "metric").orderBy(*[F.col(c).desc() for c in POINT_ORDER])
+    ranked = series.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= F.lit(n))
+    return ranked.dropDuplicates(["symbol", "metric", *POINT_ORDER]).withColumn("rank", F.col("rank").cast("int"))
+
+
 def nested(points: DataFrame) -> DataFrame:
     """Per (metric, symbol): points as an array of (x, y), oldest first; x is the
     time in epoch seconds. Input series must already be bounded (see ``tail``)."""

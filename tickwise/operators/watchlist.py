@@ -97,6 +97,21 @@ def last_removals(commands: DataFrame) -> DataFrame:
     )
 
 
+def deciding_commands(commands: DataFrame) -> DataFrame:
+    """The commands that can still matter to a symbol's state and last removal.
+
+    These are the symbol's last add before its last remove, and all later ones. Whatever
+    command arrives late, ``watchlist_state`` and ``last_removals`` give the same for these as
+    for all commands. Columns: command_id, received_at, method, symbol.
+    """
+    told, at = _accepted(commands), F.struct(*COMMAND_ORDER)
+    removed = told.where(F.col("method") == REMOVE).groupBy("symbol").agg(F.max(at).alias("_removed"))
+    adds = told.where(F.col("method") == ADD).join(removed, "symbol").where(at < F.col("_removed"))
+    since = adds.groupBy("symbol").agg(F.max(at).alias("_since"))
+    kept = told.join(since, "symbol", "left").where(F.col("_since").isNull() | (at >= F.col("_since")))
+    return kept.select("command_id", "received_at", "method", "symbol")
+
+
 def gate(ticks: DataFrame, intervals: DataFrame, ts: str = "ts", bucket: str = "1 day") -> DataFrame:
     """Rows of ``ticks`` whose symbol has an interval with valid_from <= ts and
     (valid_to is null or ts < valid_to). Each row once, unchanged.

@@ -60,6 +60,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def newest_part(spark: SparkSession, path: str, name: str) -> int | None:
+    """The largest number among the folders ``name=<number>`` in ``path``, if there is one."""
+    if not path_exists(spark, path):
+        return None
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    names = [item.getPath().getName() for item in found]
+    return max((int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}=")), default=None)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has written in this run, if it is there."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
