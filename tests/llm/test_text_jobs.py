@@ -108,8 +108,18 @@ def test_near_duplicates_equal_brute_force(docs, words):
     assert minhash.near_duplicates(docs.where("false")).count() == 0
 
 
-def test_crowded_bucket_loses_no_link(spark):
+def test_large_sets_are_ranked_in_parts(monkeypatch):
+    rng = np.random.default_rng(1)
+    counts = np.array([3000, 0, 5, 900, 1])
+    elements = rng.integers(0, 1 << 63, counts.sum()).astype(np.uint64)
+    whole = minhash.super_minhash(elements, counts, 256)
+    monkeypatch.setattr(minhash, "RANKED_SHINGLES", 700)
+    assert (minhash.super_minhash(elements, counts, 256) == whole).all()
+
+
+def test_crowded_bucket_loses_no_link(spark, monkeypatch):
     """A chain of slowly changing texts: most pairs aren't similar, yet all are one group."""
+    monkeypatch.setattr(minhash, "BUCKET_TEXTS", 7)
     base = prose(5, 400).split()
     texts = {i: " ".join(f"new{j}" if j < 6 * i else w for j, w in enumerate(base)) for i in range(40)}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
@@ -247,6 +257,23 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     assert {int(r.id) for r in warc.look_up(wanted, index).collect()} == {p for p, u, _ in pages if u == "http://h1.org/1"}
 
 
+def test_captures_of_one_url_span_files(spark, tmp_path):
+    """Each page of a popular URL is looked for in its own file only."""
+    pages = spark.range(300).selectExpr("id as page_id", "'http://a.org/' as url", "cast(id as string) as html")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small ranges apart
+    try:
+        captures = warc.write_archives(pages, str(tmp_path))
+        index = warc.write_index(captures, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert index.count() > 1 and index.select("first_key").distinct().count() == 1
+    found = warc.look_up(pages.selectExpr("url", "cast(page_id as string) as id"), index).collect()
+    assert sorted(int(r.id) for r in found) == list(range(300))
+    everything = warc.look_up(pages.limit(1).selectExpr("url", "cast(null as string) as id"), index)
+    assert everything.count() == 300
+
+
 def test_every_page_is_archived_once(spark, tmp_path):
     """Also pages without an id whose URL others share, copies, and repeated rows."""
     pages = [(1, "http://a.org/", "<p>one"), (None, "http://a.org/", "<p>null"), (None, "http://a.org/", "<p>one"), (2, "http://a.org/", "<p>one"), (3, None, None), (3, None, None)]

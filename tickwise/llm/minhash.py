@@ -33,6 +33,10 @@ CENTRES = 8
 #: bits of every place serve to weed out pairs of a band that are not similar.
 PLACES, SIGNATURES, PLACE_BITS = 256, 3, 2
 ALL_PLACES = SIGNATURES * PLACES
+#: Shingles that are ranked at once, each with a permutation of its own.
+RANKED_SHINGLES = 1 << 18
+#: Texts of a bucket that a task compares others with at once.
+BUCKET_TEXTS = 1024
 
 
 def shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,23 +85,26 @@ def super_minhash(elements: np.ndarray, counts: np.ndarray, size: int) -> np.nda
 
     ``elements`` holds the sets in a row and ``counts`` their sizes. Step j gives every
     element a random value of rank j at the j-th place of its own permutation. A set
-    leaves once its largest value has a lower rank than the next step.
+    leaves once its largest value has a lower rank than the next step. Large sets are taken
+    in parts, which share a signature.
     """
     signature = np.full((len(counts), size), np.iinfo(np.uint64).max, np.uint64)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    order = np.empty((len(elements), size), np.uint8)
-    order[:] = np.arange(size, dtype=np.uint8)
-    left = np.arange(len(elements))
-    for j in range(size):
-        if not len(left):
-            break
-        bits = arrays.mix(elements[left] + np.uint64((j + 1) * arrays.HASH_BASE % (1 << 64)))
-        other = j + ((bits & np.uint64(0xFFFF)) * np.uint64(size - j) >> np.uint64(16)).astype(np.int64)
-        place = order[left, other].astype(np.int64)
-        order[left, other] = order[left, j]
-        np.minimum.at(signature.reshape(-1), owner[left] * size + place, (bits >> np.uint64(9)) | np.uint64(j << 55))
-        open_sets = signature.max(axis=1) >= np.uint64((j + 1) << 55)
-        left = left[open_sets[owner[left]]]
+    owners = np.repeat(np.arange(len(counts)), counts)
+    for start in range(0, len(elements), RANKED_SHINGLES):
+        some, owner = elements[start : start + RANKED_SHINGLES], owners[start : start + RANKED_SHINGLES]
+        order = np.empty((len(some), size), np.uint8)
+        order[:] = np.arange(size, dtype=np.uint8)
+        left = np.arange(len(some))
+        for j in range(size):
+            open_sets = signature.max(axis=1) >= np.uint64(j << 55)
+            left = left[open_sets[owner[left]]]
+            if not len(left):
+                break
+            bits = arrays.mix(some[left] + np.uint64((j + 1) * arrays.HASH_BASE % (1 << 64)))
+            other = j + ((bits & np.uint64(0xFFFF)) * np.uint64(size - j) >> np.uint64(16)).astype(np.int64)
+            place = order[left, other].astype(np.int64)
+            order[left, other] = order[left, j]
+            np.minimum.at(signature.reshape(-1), owner[left] * size + place, (bits >> np.uint64(9)) | np.uint64(j << 55))
     return signature
 
 
@@ -222,11 +229,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         .where("groups > 1").drop("groups")
     )
     placed = stored(placed.join(main, ["band", "bucket"]).join(nodes.select("node", "bands", *words), "node"), "placed")
-    x, y = placed.where("component != main").alias("x"), placed.alias("y")
+    # A large bucket is cut into parts, and those outside its main group go to each of them.
+    parts = F.ceil(F.col("size") / BUCKET_TEXTS)
+    x = placed.where("component != main").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).alias("x")
+    y = placed.withColumn("part", F.pmod(F.xxhash64("node"), parts)).alias("y")
     rest = x.join(
         y,
         F.expr(
-            "x.band = y.band and x.bucket = y.bucket and x.component != y.component"
+            "x.band = y.band and x.bucket = y.bucket and x.part = y.part and x.component != y.component"
             " and (y.component = y.main or x.node < y.node)"
             f" and {fits.format('x.n', 'y.n')} and {differing} <= {most}"
             # A pair that shares several bands is made in the first of them only.

@@ -27,8 +27,8 @@ from tickwise.session import run_dir
 COSINE = 0.95
 #: Members of a block: what a task holds while partners stream past.
 BLOCK_VECTORS = 8_192
-#: Pivots for each dimension at most; cells beyond that grow and are cut into more blocks.
-MOST_PIVOTS = 512
+#: Pivots for each dimension; with more vectors than blocks of the most, cells grow and are cut into more blocks.
+LEAST_PIVOTS, MOST_PIVOTS = 8, 512
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_id"
     sizes = {r.bytes: r.n for r in nodes.groupBy(F.length("unit").alias("bytes")).agg(F.count("*").alias("n")).collect()}
     pivots = {}
     for size, n in sizes.items():
-        chosen = nodes.where(F.length("unit") == size).orderBy("mark").limit(min(MOST_PIVOTS, -(-n // BLOCK_VECTORS))).select("unit").collect()
+        chosen = nodes.where(F.length("unit") == size).orderBy("mark").limit(min(MOST_PIVOTS, max(LEAST_PIVOTS, -(-n // BLOCK_VECTORS)))).select("unit").collect()
         pivots[size] = np.stack([np.frombuffer(r.unit, np.float64) for r in chosen])
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-9
 

@@ -127,6 +127,9 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
     """
     spark = captures.sparkSession
 
+    names = ["first_key", "first_id", "last_key", "last_id", "file"]
+    schema = ", ".join(f"{name} string" for name in names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"{folder}/index/{uuid.uuid4().hex}.idx"
         system, path = tables.located(name)
@@ -145,19 +148,19 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     lines.append(row)
-                    last = row[0]
+                    last = row[:2]
                     if len(lines) == BLOCK_LINES:
                         flush()
             flush()
             data = zlib.compress(json.dumps(directory).encode())
             out.write(data + len(data).to_bytes(8, "little"))
         if directory:
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.string()) for x in (directory[0][0], last, name)], names=["first_key", "last_key", "file"])
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.string()) for x in (*directory[0][:2], *last, name)], names=names)
 
     lines = captures.select("url_key", F.coalesce(F.col("key").cast("string"), F.lit("")).alias("id"), "file", "start", "size")
     lines = lines.repartitionByRange("url_key", "id").sortWithinPartitions("url_key", "id")
-    lines.mapInArrow(run, "first_key string, last_key string, file string").write.parquet(f"{folder}/index-files")
-    return spark.read.schema("first_key string, last_key string, file string").parquet(f"{folder}/index-files")
+    lines.mapInArrow(run, schema).write.parquet(f"{folder}/index-files")
+    return spark.read.schema(schema).parquet(f"{folder}/index-files")
 
 
 class _IndexFile:
@@ -200,11 +203,16 @@ def look_up(wanted: DataFrame, index: DataFrame) -> DataFrame:
     captures of the URL. URLs that weren't captured give no row.
     """
     files = sorted(index.collect())  # one row per index file
-    firsts, lasts = [f.first_key for f in files], [f.last_key for f in files]
+    firsts, lasts = [(f.first_key, f.first_id) for f in files], [(f.last_key, f.last_id) for f in files]
+
+    def holding(key: str, page: str | None) -> range:
+        """The files that can hold a URL's captures, or that of one page."""
+        low, high = ("", "\U0010ffff") if page is None else (page, page)
+        return range(bisect_left(lasts, (key, low)), bisect_right(firsts, (key, high)))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(f, k, i) for k, i in zip(*(c.to_pylist() for c in batch.columns), strict=True) for f in range(bisect_left(lasts, k), bisect_right(firsts, k))]
+            rows = [(f, k, i) for k, i in zip(*(c.to_pylist() for c in batch.columns), strict=True) for f in holding(k, i)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[j] for r in rows], pa.string()) for j in (1, 2))], names=["at", "url_key", "id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
