@@ -7,8 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.helpers import ticks
+from tests.helpers import at, ticks
 from tickwise.operators import stats
+from tickwise.plans import ticks as tick_plans
 
 FX = [("AAA", 1, 10), ("AAA", 4, 12), ("AAA", 7, 11), ("AAA", 12, 15), ("BBB", 2, 100), ("BBB", 3, 100), ("CCC", 10, 7)]
 
@@ -89,3 +90,32 @@ def test_rolling_tick_stats_small_chunks(spark):
         assert math.isclose(r["average"], window.mean(), rel_tol=1e-12)
         assert math.isclose(r["variance"], window.var(), rel_tol=1e-9)
         assert math.isclose(r["trend"], np.polyfit(window, np.arange(30), 1)[0], rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("size,slide", [(30, 10), (10, 10), (25, 10), (10, 30)])
+def test_corrections_equal_a_plain_count(spark, size, slide):
+    """Random ticks made up for the test, some of which arrive after their windows' ends."""
+    rng = np.random.default_rng(7)
+    points = [("AB"[rng.integers(2)], int(rng.integers(120)), int(rng.integers(1, 9))) for _ in range(60)]
+    waits = [int(rng.choice([0, 0, 0, 12, 27, 500])) for _ in points]
+    arrived = spark.createDataFrame([(i, at(t + w)) for i, ((_, t, _), w) in enumerate(zip(points, waits))], "offset long, arrived_at timestamp")
+    found = stats.window_corrections(ticks(spark, points).join(arrived, "offset"), f"{size} seconds", f"{slide} seconds")
+    want = {}
+    for symbol in "AB":
+        for start in range(-60, 121):
+            if start % slide:
+                continue
+            inside = [(p, t + w) for (s, t, p), w in zip(points, waits) if s == symbol and start <= t < start + size]
+            first = [p for p, came in inside if came < start + size]
+            if len(first) < len(inside):
+                want[symbol, at(start)] = (len(first), np.mean(first) if first else None, len(inside), np.mean([p for p, _ in inside]), at(max(c for _, c in inside)))
+    got = {(r["symbol"], r["window_start"]): (r["first_n"], r["first_average"], r["n"], r["average"], r["corrected_at"]) for r in found.collect()}
+    assert got.keys() == want.keys() and len(want) > 5
+    for key, row in want.items():
+        assert got[key][::2] == row[::2]
+        assert got[key][1::2] == (row[1], pytest.approx(row[3])) if row[1] is None else got[key][1::2] == pytest.approx(row[1::2])
+
+
+def test_corrections_send_no_table_to_the_driver(spark, sf001):
+    found = stats.window_corrections(tick_plans.arrived_ticks(spark, sf001))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

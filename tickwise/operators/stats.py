@@ -35,6 +35,7 @@ def pane_summaries(
     ordered: bool = True,
     distinct_by: tuple[str, ...] | None = None,
     order: tuple[str, ...] = TICK_ORDER,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One summary row per (symbol, pane) holding at least one tick.
 
@@ -42,7 +43,7 @@ def pane_summaries(
     ``ordered`` numbers ticks by ``order`` to compute the position co-moment c
     (otherwise c is null and no sort is needed). ``distinct_by`` names message key
     columns: copies of a message share symbol and ts, hence pane, so they are
-    dropped inside the same shuffle.
+    dropped inside the same shuffle. ``also`` names further aggregates of a pane's ticks.
     """
     pane_us = micros(pane)
     t = ticks.withColumn("pane", _floor_to(F.unix_micros(F.col("ts")), pane_us))
@@ -63,6 +64,7 @@ def pane_summaries(
         c.alias("c"),
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
+        *[column.alias(name) for name, column in (also or {}).items()],
     )
 
 
@@ -82,35 +84,48 @@ def window_summaries(
     return merge_panes(pane_summaries(ticks, math.gcd(size_us, slide_us), ordered=ordered, distinct_by=distinct_by), size_us, slide_us)
 
 
-def merge_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
-    """Window summaries from the summaries of panes as long as gcd(size, slide)."""
+def _first_window(pane: Column, pane_us: int, size_us: int, slide_us: int) -> Column:
+    """Start of the first window that a pane lies in."""
+    lo = pane + F.lit(pane_us - size_us)
+    return lo + F.pmod(-lo, F.lit(slide_us))
+
+
+def merge_panes(panes: DataFrame, size_us: int, slide_us: int, also: dict[str, Column] | None = None) -> DataFrame:
+    """Window summaries from the summaries of panes as long as gcd(size, slide).
+
+    ``also`` names further aggregates of a window, over other columns of its panes and the
+    window's start in ``_start`` (epoch micros).
+    """
+    also = also or {}
     pane_us = math.gcd(size_us, slide_us)
-    if pane_us == size_us and slide_us == size_us:
+    if pane_us == size_us and slide_us == size_us and not also:
         merged = panes.withColumnRenamed("pane", "_start")
     else:
         # A pane [p, p + pane) lies in the windows starting at the multiples of the
         # slide in [p + pane - size, p].
-        lo = F.col("pane") + F.lit(pane_us - size_us)
-        first = lo + F.pmod(-lo, F.lit(slide_us))
+        first = _first_window(F.col("pane"), pane_us, size_us, slide_us)
         last = _floor_to(F.col("pane"), slide_us)
+        others = [c for c in panes.columns if also and c not in ("symbol", "pane", *M.SUMMARY_FIELDS)]
         fields = [F.col(f) for f in M.SUMMARY_FIELDS]
         expanded = panes.select(
             "symbol",
             # With a slide above the size, some panes lie in no window.
             F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))).alias("_start"),
             F.struct(F.col("pane"), *fields).alias("_p"),
+            *others,
         )
         merged = (
             expanded.groupBy("symbol", "_start")
-            .agg(F.sort_array(F.collect_list("_p")).alias("_ps"))
-            .select("symbol", "_start", M.merge_ordered("_ps").alias("_m"))
-            .select("symbol", "_start", *[F.col(f"_m.{f}").alias(f) for f in M.SUMMARY_FIELDS])
+            .agg(F.sort_array(F.collect_list("_p")).alias("_ps"), *[column.alias(name) for name, column in also.items()])
+            .select("symbol", "_start", M.merge_ordered("_ps").alias("_m"), *also)
+            .select("symbol", "_start", *[F.col(f"_m.{f}").alias(f) for f in M.SUMMARY_FIELDS], *also)
         )
     return merged.select(
         "symbol",
         F.timestamp_micros(F.col("_start")).alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
         *M.SUMMARY_FIELDS,
+        *also,
     )
 
 
@@ -280,39 +295,41 @@ def late_windows(
     )
 
 
-def _punctual_average(ticks: DataFrame, late: DataFrame, size: int | str, slide: int | str) -> DataFrame:
-    """Mean price of the ticks that arrived before a window's end, for windows with late ones.
-
-    They are summed by themselves: taking late prices off a total loses what is small
-    beside them. Columns: symbol, window_start, first_average.
-    """
-    size_us, slide_us = micros(size), micros(slide)
-    us = F.unix_micros("ts")
-    earliest = us - F.lit(size_us - 1)
-    first, last = earliest + F.pmod(-earliest, F.lit(slide_us)), _floor_to(us, slide_us)
-    starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))).alias("_start")
-    punctual = ticks.select("symbol", "price", "arrived_at", starts).where(F.unix_micros("arrived_at") < F.col("_start") + F.lit(size_us))
-    punctual = punctual.select("symbol", F.timestamp_micros("_start").alias("window_start"), "price")
-    return punctual.join(late.select("symbol", "window_start"), ["symbol", "window_start"], "left_semi").groupBy("symbol", "window_start").agg(F.avg("price").alias("first_average"))
-
-
 def window_corrections(ticks: DataFrame, size: int | str = "30 seconds", slide: int | str = "10 seconds") -> DataFrame:
     """Windows that got ticks after their end: what was known then, and what is right now.
 
-    ``ticks`` are distinct and have their arrival time in ``arrived_at``.
+    ``ticks`` are distinct and have their arrival time in ``arrived_at``. They are read and
+    shuffled once: each pane also sums the ticks that all of its windows had in time, and
+    lists the others, so that every window can add up those that it had by its end. Late
+    prices are never taken off a total, which would lose what is small beside them.
     Columns: symbol, window_start, window_end, first_n, first_average (null if nothing had
     arrived by the window's end), n, average, variance, trend, corrected_at.
     """
-    late = late_windows(ticks, size, slide).select("symbol", "window_start", "late", "last_arrival")
-    first_n = F.col("n") - F.col("late")
-    return window_summaries(ticks, size, slide).join(late, ["symbol", "window_start"]).join(
-        _punctual_average(ticks, late, size, slide), ["symbol", "window_start"], "left"
-    ).select(
-        "symbol", "window_start", "window_end",
-        first_n.alias("first_n"),
-        "first_average",
+    size_us, slide_us = micros(size), micros(slide)
+    pane_us = math.gcd(size_us, slide_us)
+    ended = F.unix_micros("arrived_at") - F.lit(size_us)
+    # The first window that still had the tick in time, and the first that its pane is in.
+    in_time = _floor_to(ended, slide_us) + F.lit(slide_us)
+    first = _first_window(_floor_to(F.unix_micros("ts"), pane_us), pane_us, size_us, slide_us)
+    late = F.coalesce(in_time > first, F.lit(False))
+    known = {
+        "_punctual": F.count_if(~late),
+        "_sum": F.sum(F.when(~late, F.col("price"))),
+        "_late": F.collect_list(F.when(late, F.struct(in_time.alias("start"), F.col("price").alias("price")))),
+        "_newest": F.max("arrived_at"),
+    }
+    panes = pane_summaries(ticks, pane_us, also=known)
+    had = F.filter("_late", lambda tick: tick["start"] <= F.col("_start"))
+    merged = merge_panes(panes, size_us, slide_us, also={
+        "first_n": F.sum(F.col("_punctual") + F.size(had)),
+        "_first_sum": F.sum(F.aggregate(had, F.coalesce("_sum", F.lit(0.0)), lambda total, tick: total + tick["price"])),
+        "corrected_at": F.max("_newest"),
+    })
+    return merged.where(F.col("first_n") < F.col("n")).select(
+        "symbol", "window_start", "window_end", "first_n",
+        F.when(F.col("first_n") > 0, F.col("_first_sum") / F.col("first_n")).alias("first_average"),
         *stats_columns(True)[3:],
-        F.col("last_arrival").alias("corrected_at"),
+        "corrected_at",
     )
 
 
