@@ -30,3 +30,8 @@ def ticks(spark, points):
     return spark.createDataFrame(
         rows, "topic string, partition int, offset bigint, symbol string, ts timestamp, price double"
     )
+
+
+def plan(df) -> str:
+    """How Spark will run ``df``."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -8,10 +8,10 @@ import shutil
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.helpers import at, ticks
+from tests.helpers import at, plan, ticks
 from tickwise.operators import correlation, drift, trades
 from tickwise.operators.sequence import neighbours
-from tickwise.plans import monitoring
+from tickwise.plans import monitoring, training
 
 
 def test_neighbours_across_buckets(spark):
@@ -56,6 +56,14 @@ def test_distance_between_distributions(spark):
     assert len(alone) == 2 and all(r["distance"] is None and r["training_mean"] is None for r in alone)
 
 
+def test_examples_and_cells_are_not_joined_into_few_tasks(spark, sf001):
+    """Partitions with a number of their own keep it, so a task's memory doesn't follow the table."""
+    assert "REPARTITION_BY_NUM" in plan(training.training_set(spark, sf001))
+    examples = spark.createDataFrame([(0.5,), (1.5,)], "x double")
+    windows = spark.createDataFrame([(at(0), 1.0), (at(1), 2.0)], "window_start timestamp, x double")
+    assert "REPARTITION_BY_NUM" in plan(drift.distances(drift.value_counts(examples, windows, {"x": "x"}).persist()))
+
+
 def test_correlations_in_blocks_equal_pairwise_ones(spark):
     rng = np.random.default_rng(5)
     series = {f"S{i}": {m: float(rng.normal()) for m in range(40) if rng.random() < 0.5} for i in range(12)}

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.helpers import at, ticks
+from tests.helpers import at, plan, ticks
 from tickwise.operators import stats
 from tickwise.plans import ticks as tick_plans
 
@@ -118,4 +118,4 @@ def test_corrections_equal_a_plain_count(spark, size, slide):
 
 def test_corrections_send_no_table_to_the_driver(spark, sf001):
     found = stats.window_corrections(tick_plans.arrived_ticks(spark, sf001))
-    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(found)

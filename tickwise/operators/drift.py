@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import deal_out
+
 
 def value_counts(examples: DataFrame, windows: DataFrame, features: dict[str, str]) -> DataFrame:
     """How often each value occurs: feature, day (null for examples), value, n.
@@ -60,16 +62,16 @@ def distances(counts: DataFrame, cells: int = 64) -> DataFrame:
 def _areas(counts: DataFrame, feature: str, cuts: Sequence[float], days, examples: int) -> DataFrame:
     """The pieces of the area between two neighbouring values: day, feature, _area."""
     edges = F.array(*[F.lit(float(c)) for c in cuts])
-    here = counts.where(F.col("feature") == feature)
+    cell = F.size(F.filter(edges, lambda cut: cut <= F.col("value"))).alias("_cell")
+    here = counts.where(F.col("feature") == feature).select("day", "value", "n", cell)
     none = F.lit(0).cast("long")
-    learned = here.where(F.col("day").isNull()).select(F.explode(days).alias("day"), "value", F.col("n").alias("_learned"), none.alias("_given"))
-    given = here.where(F.col("day").isNotNull()).select("day", "value", none.alias("_learned"), F.col("n").alias("_given"))
+    learned = here.where(F.col("day").isNull()).select(F.explode(days).alias("day"), "value", F.col("n").alias("_learned"), none.alias("_given"), "_cell")
+    given = here.where(F.col("day").isNotNull()).select("day", "value", none.alias("_learned"), F.col("n").alias("_given"), "_cell")
     # A row at each cut gives every cell a value to start from.
     starts = counts.sparkSession.range(1).select(F.explode(days).alias("day")).select(
         "day", F.explode(edges).alias("value"), none.alias("_learned"), none.alias("_given")
-    )
-    cell = F.size(F.filter(edges, lambda cut: cut <= F.col("value")))
-    rows = learned.unionByName(given).unionByName(starts).withColumn("_cell", cell)
+    ).select("*", cell)
+    rows = learned.unionByName(given).unionByName(starts)
     below = Window.partitionBy("day").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     sums = rows.groupBy("day", "_cell").agg(F.sum("_learned").alias("_l"), F.sum("_given").alias("_g"))
     sums = sums.select(
@@ -80,6 +82,6 @@ def _areas(counts: DataFrame, feature: str, cuts: Sequence[float], days, example
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upper = F.coalesce(F.lead("value").over(inside), F.get(edges, F.col("_cell")), F.col("value"))
     gap = (F.col("_l") + F.sum("_learned").over(running)) / F.lit(examples) - (F.col("_g") + F.sum("_given").over(running)) / F.col("_all")
-    return rows.join(sums, ["day", "_cell"]).select(
+    return deal_out(rows, "day", "_cell").join(sums, ["day", "_cell"]).select(
         "day", F.lit(feature).alias("feature"), ((upper - F.col("value")) * F.abs(gap)).alias("_area")
     )
