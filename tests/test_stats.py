@@ -119,3 +119,11 @@ def test_corrections_equal_a_plain_count(spark, size, slide):
 def test_corrections_send_no_table_to_the_driver(spark, sf001):
     found = stats.window_corrections(tick_plans.arrived_ticks(spark, sf001))
     assert "Broadcast" not in plan(found)
+
+
+@pytest.mark.parametrize("query", [
+    tick_plans.window_features,
+], ids=lambda query: query.__name__)
+def test_panes_are_not_joined_into_few_tasks(spark, sf001, query):
+    """Partitions with a number of their own keep it, so a task's memory doesn't follow the table."""
+    assert "REPARTITION_BY_NUM" in plan(query(spark, sf001))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import moments as M
 from tickwise.functions.durations import micros
+from tickwise.session import deal_out
 
 TICK_ORDER = ("ts", "partition", "offset")
 
@@ -47,8 +48,10 @@ def pane_summaries(
     """
     pane_us = micros(pane)
     t = ticks.withColumn("pane", _floor_to(F.unix_micros(F.col("ts")), pane_us))
+    if distinct_by or ordered:
+        t = deal_out(t, "symbol", "pane")
     if distinct_by:
-        t = t.repartition("symbol", "pane").dropDuplicates(["symbol", "pane", *distinct_by])
+        t = t.dropDuplicates(["symbol", "pane", *distinct_by])
     if ordered:
         w = Window.partitionBy("symbol", "pane").orderBy(*order)
         t = t.withColumn("_i", F.row_number().over(w) - F.lit(1))
