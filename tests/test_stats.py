@@ -126,6 +126,7 @@ def test_corrections_send_no_table_to_the_driver(spark, sf001):
     tick_plans.window_moments,
     tick_plans.window_price_slope,
     tick_plans.window_signals,
+    tick_plans.window_trend,
 ], ids=lambda query: query.__name__)
 def test_panes_are_not_joined_into_few_tasks(spark, sf001, query):
     """Partitions with a number of their own keep it, so a task's memory doesn't follow the table."""
