@@ -131,3 +131,10 @@ def test_corrections_send_no_table_to_the_driver(spark, sf001):
 def test_panes_are_not_joined_into_few_tasks(spark, sf001, query):
     """Partitions with a number of their own keep it, so a task's memory doesn't follow the table."""
     assert "REPARTITION_BY_NUM" in plan(query(spark, sf001))
+
+
+def test_written_windows_are_not_joined_into_few_tasks(spark, sf001, monkeypatch):
+    sent, write = [], tick_plans.sinks.write_messages
+    monkeypatch.setattr(tick_plans.sinks, "write_messages", lambda df, *rest: (sent.append(plan(df)), write(df, *rest)))
+    assert tick_plans.window_stats_sink(spark, sf001).count() > 0
+    assert "REPARTITION_BY_NUM" in sent[0]
