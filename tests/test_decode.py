@@ -7,8 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.helpers import EPOCH, messages
+from tests.helpers import plan, EPOCH, messages
 from tickwise.functions import encode
+from tickwise.plans import dashboard
 from tickwise.operators import decode
 
 # Payloads made up for the test, covering the accepted and rejected shapes.
@@ -93,3 +94,8 @@ def test_prices_of_any_size_are_written_whole(spark):
         message = json.loads(r["value"])[0]
         assert message.pop("LastTradePrice") == int(Decimal(repr(r["price"])))
         assert message == {"StockSymbol": 'S"', "LastTradeDateTime": "2026-03-02T00:00Z"}
+
+
+def test_routed_messages_are_not_joined_into_few_tasks(spark, sf001):
+    """Partitions with a number of their own keep it, so a task's memory doesn't follow the table."""
+    assert "REPARTITION_BY_NUM" in plan(dashboard.series_tail(spark, sf001))
