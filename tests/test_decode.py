@@ -7,10 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.helpers import plan, EPOCH, messages
+from tests.helpers import EPOCH, messages, plan
 from tickwise.functions import encode
-from tickwise.plans import dashboard
 from tickwise.operators import decode
+from tickwise.plans import dashboard
 
 # Payloads made up for the test, covering the accepted and rejected shapes.
 CASES = [
