@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from tests.helpers import at, plan, ticks
+from tickwise import session
 from tickwise.operators import stats
 from tickwise.plans import ticks as tick_plans
 
@@ -138,3 +140,16 @@ def test_written_windows_are_not_joined_into_few_tasks(spark, sf001, monkeypatch
     monkeypatch.setattr(tick_plans.sinks, "write_messages", lambda df, *rest: (sent.append(plan(df)), write(df, *rest)))
     assert tick_plans.window_stats_sink(spark, sf001).count() > 0
     assert "REPARTITION_BY_NUM" in sent[0]
+
+
+@pytest.mark.parametrize("query", [
+    tick_plans.window_moments,
+], ids=lambda query: query.__name__)
+def test_tasks_get_more_with_larger_files(spark, sf001, query, monkeypatch):
+    """Ticks of larger files go to more tasks, not to larger ones."""
+    monkeypatch.setattr(session, "TASK_INPUT", 10_000)
+    assert _tasks_of_panes(plan(query(spark, sf001))) > 20
+
+
+def _tasks_of_panes(text: str) -> int:
+    return int(re.search(r"hashpartitioning\(symbol#\d+, pane#\d+L?, (\d+)\), REPARTITION_BY_NUM", text)[1])
