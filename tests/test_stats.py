@@ -156,3 +156,11 @@ def test_tasks_get_more_with_larger_files(spark, sf001, query, monkeypatch):
 
 def _tasks_of_panes(text: str) -> int:
     return int(re.search(r"hashpartitioning\(symbol#\d+, pane#\d+L?, (\d+)\), REPARTITION_BY_NUM", text)[1])
+
+
+def test_written_windows_get_more_tasks_with_larger_files(spark, sf001, monkeypatch):
+    sent, write = [], tick_plans.sinks.write_messages
+    monkeypatch.setattr(session, "TASK_INPUT", 10_000)
+    monkeypatch.setattr(tick_plans.sinks, "write_messages", lambda df, *rest: (sent.append(plan(df)), write(df, *rest)))
+    assert tick_plans.window_stats_sink(spark, sf001).count() > 0
+    assert _tasks_of_panes(sent[0]) > 20
