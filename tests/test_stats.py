@@ -164,3 +164,15 @@ def test_written_windows_get_more_tasks_with_larger_files(spark, sf001, monkeypa
     monkeypatch.setattr(tick_plans.sinks, "write_messages", lambda df, *rest: (sent.append(plan(df)), write(df, *rest)))
     assert tick_plans.window_stats_sink(spark, sf001).count() > 0
     assert _tasks_of_panes(sent[0]) > 20
+
+
+@pytest.mark.parametrize("query", [
+    tick_plans.window_price_slope,
+], ids=lambda query: query.__name__)
+def test_merging_panes_gets_more_tasks_with_larger_files(spark, sf001, query, monkeypatch):
+    monkeypatch.setattr(session, "TASK_INPUT", 10_000)
+    assert _tasks_of_windows(plan(query(spark, sf001))) > 20
+
+
+def _tasks_of_windows(text: str) -> int:
+    return int(re.search(r"hashpartitioning\(symbol#\d+, _start#\d+L?, (\d+)\)", text)[1])

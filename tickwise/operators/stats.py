@@ -96,6 +96,7 @@ def _first_window(pane: Column, pane_us: int, size_us: int, slide_us: int) -> Co
 def merge_panes(panes: DataFrame, size_us: int, slide_us: int, also: dict[str, Column] | None = None) -> DataFrame:
     """Window summaries from the summaries of panes as long as gcd(size, slide).
 
+    There can be as many panes as ticks, so they are dealt out to as many tasks.
     ``also`` names further aggregates of a window, over other columns of its panes and the
     window's start in ``_start`` (epoch micros).
     """
@@ -118,7 +119,7 @@ def merge_panes(panes: DataFrame, size_us: int, slide_us: int, also: dict[str, C
             *others,
         )
         merged = (
-            expanded.groupBy("symbol", "_start")
+            deal_out(expanded, "symbol", "_start").groupBy("symbol", "_start")
             .agg(F.sort_array(F.collect_list("_p")).alias("_ps"), *[column.alias(name) for name, column in also.items()])
             .select("symbol", "_start", M.merge_ordered("_ps").alias("_m"), *also)
             .select("symbol", "_start", *[F.col(f"_m.{f}").alias(f) for f in M.SUMMARY_FIELDS], *also)
