@@ -177,3 +177,11 @@ def test_merging_panes_gets_more_tasks_with_larger_files(spark, sf001, query, mo
 
 def _tasks_of_windows(text: str) -> int:
     return int(re.search(r"hashpartitioning\(symbol#\d+, _start#\d+L?, (\d+)\)", text)[1])
+
+
+def test_merging_panes_of_written_windows_gets_more_tasks_with_larger_files(spark, sf001, monkeypatch):
+    sent, write = [], tick_plans.sinks.write_messages
+    monkeypatch.setattr(session, "TASK_INPUT", 10_000)
+    monkeypatch.setattr(tick_plans.sinks, "write_messages", lambda df, *rest: (sent.append(plan(df)), write(df, *rest)))
+    assert tick_plans.window_stats_sink(spark, sf001).count() > 0
+    assert _tasks_of_windows(sent[0]) > 20
