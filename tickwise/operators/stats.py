@@ -324,9 +324,11 @@ def window_corrections(ticks: DataFrame, size: int | str = "30 seconds", slide:
     }
     panes = pane_summaries(ticks, pane_us, also=known)
     had = F.filter("_late", lambda tick: tick["start"] <= F.col("_start"))
+    first_sum = F.aggregate(had, F.coalesce("_sum", F.lit(0.0)), lambda total, tick: total + tick["price"])
     merged = merge_panes(panes, size_us, slide_us, also={
         "first_n": F.sum(F.col("_punctual") + F.size(had)),
-        "_first_sum": F.sum(F.aggregate(had, F.coalesce("_sum", F.lit(0.0)), lambda total, tick: total + tick["price"])),
+        # In the order of panes, so that the sum doesn't depend on how they are dealt out.
+        "_first_sum": F.aggregate(F.sort_array(F.collect_list(F.struct("_p.pane", first_sum.alias("s")))), F.lit(0.0), lambda total, pane: total + pane["s"]),
         "corrected_at": F.max("_newest"),
     })
     return merged.where(F.col("first_n") < F.col("n")).select(
